@@ -36,44 +36,57 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct (file_name, line_no), with ``kind``, ``reason`` and typed fields.
 
     ``copies`` counts how often the line was landed (2 for a file that landed twice).
-
     ``kind`` is ``blank``, ``header``, ``accepted`` or ``rejected``. ``reason`` explains a
     rejection: ``field_count`` (not exactly 14 comma fields), ``not_a_number`` or
     ``not_integral`` (an integer field with a fractional or out-of-range value).
-    Missing fields (``?`` or empty) are NULL; values are kept as written.
+    Missing fields (``?`` or empty) are NULL; values are kept as written. Fields are
+    parsed as arrays with higher-order functions, so the plan stays small however many
+    fields a line has.
     """
+    n_fields = len(INTAKE_FIELDS)
     distinct = lines.groupBy("file_name", "line_no").agg(
         F.first("line").alias("line"), F.count(F.lit(1)).alias("copies"))
     cleaned = distinct.select("file_name", "line_no", "copies",
                               _clean_line(F.col("line")).alias("text"))
-    fields = F.split(F.col("text"), ",", -1)
-    first = F.lower(F.trim(fields.getItem(0)))
-    parts = [F.trim(fields.getItem(i)) for i in range(len(INTAKE_FIELDS))]
-    present = [F.when(~p.isin("", "?"), p) for p in parts]
-    numbers = [F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double")) for v in present]
-
-    bad_number = F.lit(False)
+    fields = cleaned.select(
+        "*", F.transform(F.split(F.col("text"), ",", -1), lambda f: F.trim(f)).alias("_t"))
+    values = fields.select(
+        "*", F.transform("_t", lambda t: F.when(~t.isin("", "?"), t)).alias("_v"))
+    numbers = values.select(
+        "*", F.transform("_v", lambda v: F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double")))
+        .alias("_x"))
+
+    def present(col: str) -> F.Column:
+        return F.size(F.filter(col, lambda x: x.isNotNull()))
+
+    bad_number = present("_v") != present("_x")
     bad_integral = F.lit(False)
-    for (name, integral), v, num in zip(INTAKE_FIELDS, present, numbers):
-        bad_number = bad_number | (v.isNotNull() & num.isNull())
+    for i, (name, integral) in enumerate(INTAKE_FIELDS):
         if integral:
-            bad_integral = bad_integral | (num.isNotNull() & (
-                (num != F.floor(num)) | (num < F.lit(INT_MIN)) | (num > F.lit(INT_MAX))))
-
-    blank = F.trim(F.col("text")) == ""
-    header = first == "age"
-    wrong_count = F.size(fields) != len(INTAKE_FIELDS)
+            num = F.get(F.col("_x"), i)
+            bad_integral = bad_integral | F.coalesce(
+                (num != F.floor(num)) | (num < F.lit(INT_MIN)) | (num > F.lit(INT_MAX)), F.lit(False))
+
+    flagged = numbers.select(
+        "file_name", "line_no", "copies", "text", "_x",
+        (F.trim(F.col("text")) == "").alias("_blank"),
+        (F.lower(F.get(F.col("_t"), 0)) == "age").alias("_header"),
+        (F.size("_t") != n_fields).alias("_wrong_count"),
+        bad_number.alias("_bad_number"), bad_integral.alias("_bad_integral"))
+    blank, header = F.col("_blank"), F.col("_header")
+    wrong, bad_num, bad_int = F.col("_wrong_count"), F.col("_bad_number"), F.col("_bad_integral")
     kind = (F.when(blank, "blank").when(header, "header")
-            .when(wrong_count | bad_number | bad_integral, "rejected").otherwise("accepted"))
+            .when(wrong | bad_num | bad_int, "rejected").otherwise("accepted"))
     reason = (F.when(blank | header, F.lit(None).cast("string"))
-              .when(wrong_count, "field_count").when(bad_number, "not_a_number")
-              .when(bad_integral, "not_integral"))
+              .when(wrong, "field_count").when(bad_num, "not_a_number")
+              .when(bad_int, "not_integral"))
 
     typed = []
-    for (name, integral), num in zip(INTAKE_FIELDS, numbers):
+    for i, (name, integral) in enumerate(INTAKE_FIELDS):
         out = "target" if name == "num" else name
+        num = F.get(F.col("_x"), i)
         typed.append((num.cast("int") if integral else num).alias(out))
-    return cleaned.select("file_name", "line_no", "copies", F.col("text").alias("line"),
+    return flagged.select("file_name", "line_no", "copies", F.col("text").alias("line"),
                           kind.alias("kind"), reason.alias("reason"), *typed)
 
 

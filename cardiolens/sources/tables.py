@@ -42,7 +42,7 @@ def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(pointer.strip())
 
 
-def latest_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
+def latest_by_key(df: DataFrame, key, order: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
     Written as one aggregate of ``max_by(struct(*), order)``, which Spark computes
@@ -51,13 +51,14 @@ def latest_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
     would). Rows tied on (key, order) must be copies, so the choice is unique.
     """
     cols = df.columns
+    keys = [key] if isinstance(key, str) else list(key)
     packed = F.struct(*[F.col(f"`{c}`") for c in cols])
-    return (df.groupBy(key)
+    return (df.groupBy(*keys)
             .agg(F.max_by(packed, F.col(f"`{order}`")).alias("_latest"))
             .select([F.col("_latest").getField(c).alias(c) for c in cols]))
 
 
-def upsert_latest(df: DataFrame, table_dir: str, key: str, order: str,
+def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
                   buckets: int = 64) -> None:
     """Merge rows into a table that holds exactly the latest version of each key.
 
@@ -69,12 +70,13 @@ def upsert_latest(df: DataFrame, table_dir: str, key: str, order: str,
     """
     spark = df.sparkSession
     table_dir = table_dir.rstrip("/")
-    incoming = latest_by_key(df, key, order).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    keys = [key] if isinstance(key, str) else list(key)
+    incoming = latest_by_key(df, keys, order).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
     if path_exists(spark, f"{table_dir}/_SUCCESS"):
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.parquet(table_dir).filter(F.col("_bucket").isin(touched))
-        merged = latest_by_key(current.unionByName(incoming), key, order)
+        merged = latest_by_key(current.unionByName(incoming), keys, order)
     else:
         merged = incoming
     staging = f"{table_dir}_staging/{uuid.uuid4().hex[:16]}"
