@@ -31,15 +31,25 @@ def trimmed_or_null_sql(column: str) -> str:
 
 
 def canonical_code_sql(column: str) -> str:
-    """SQL text of the canonical code of a string column."""
+    """SQL text of the canonical code of a string column.
+
+    Single digits and ``d.0`` spellings, the bulk of real codes, take a fast path of
+    plain string comparisons; any other decimal number goes through a short chain of
+    regex rewrites (drop a ``+``, trailing fraction zeros, a bare point, leading zeros,
+    and the sign of zero). The expression stays small enough for whole-stage codegen.
+    """
     t = f"trim({_quote(column)})"
-    digits = (f"regexp_replace(regexp_extract({t}, '^[+-]?([0-9]+)', 1), "
-              f"'^0+(?=[0-9])', '')")
-    fraction = f"regexp_replace(regexp_extract({t}, '[.]([0-9]*)$', 1), '0+$', '')"
-    body = f"(CASE WHEN {fraction} = '' THEN {digits} ELSE concat({digits}, '.', {fraction}) END)"
-    number = f"(CASE WHEN {t} LIKE '-%' AND {body} <> '0' THEN concat('-', {body}) ELSE {body} END)"
+    digit = f"(length({t}) = 1 AND {t} BETWEEN '0' AND '9')"
+    point_zero = (f"(length({t}) = 3 AND substr({t}, 2, 2) = '.0' "
+                  f"AND substr({t}, 1, 1) BETWEEN '0' AND '9')")
+    rewritten = f"regexp_replace({t}, '^[+]', '')"
+    rewritten = f"regexp_replace({rewritten}, '([.][0-9]*?)0+$', '$1')"
+    rewritten = f"regexp_replace({rewritten}, '[.]$', '')"
+    rewritten = f"regexp_replace({rewritten}, '^(-?)0+(?=[0-9])', '$1')"
+    rewritten = f"regexp_replace({rewritten}, '^-0$', '0')"
     return (f"(CASE WHEN {t} IS NULL OR {t} IN ('', '?') THEN NULL "
-            f"WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN {number} ELSE {t} END)")
+            f"WHEN {digit} THEN {t} WHEN {point_zero} THEN substr({t}, 1, 1) "
+            f"WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN {rewritten} ELSE {t} END)")
 
 
 def canonical_code(column: str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.functions.pvalues import chi_square_upper_tail, f_upper_tail
@@ -131,14 +131,49 @@ def tukey_pairs(df: DataFrame, value: str, by: str) -> DataFrame:
         (F.col("_total") - F.col("_groups")).cast("bigint").alias("df_within"))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: Sequence[str], pairwise: bool = False) -> DataFrame:
     """Pearson r for every ordered pair: ``col_a, col_b, r``.
 
-    All pair sums come from one aggregate of ``regr_sxy``, ``regr_sxx`` and ``regr_syy``
-    over pairwise-complete rows. A constant column gives NULL (``try_divide``), never
-    an error; r(a, a) is 1 for a non-constant column.
+    By default over rows complete in all columns, from one aggregate of plain sums (n,
+    sum x, sum x*y, and min/max to recognise constant columns): a few hundred cheap
+    buffers that stay inside whole-stage codegen. With ``pairwise``, each pair uses its
+    own complete rows through ``regr_sxy``/``regr_sxx``/``regr_syy``. A constant column
+    gives NULL, never an error; r(a, a) is 1 for a non-constant column.
     """
     cols = list(cols)
+    if pairwise:
+        return _pairwise_correlation(df, cols)
+    x = [q(c).cast("double") for c in cols]
+    complete = df
+    for xi in x:
+        complete = complete.filter(xi.isNotNull() & ~F.isnan(xi))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, xi in enumerate(x):
+        aggs += [F.sum(xi).alias(f"s_{i}"), F.min(xi).alias(f"lo_{i}"), F.max(xi).alias(f"hi_{i}")]
+        for j in range(i, len(cols)):
+            aggs.append(F.sum(xi * x[j]).alias(f"p_{i}_{j}"))
+    row = complete.agg(*aggs)
+    n = F.col("n").cast("double")
+
+    def centred(i: int, j: int) -> Column:
+        return F.col(f"p_{i}_{j}") - F.col(f"s_{i}") * F.col(f"s_{j}") / n
+
+    entries = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            lo, hi = min(i, j), max(i, j)
+            varies = (F.col(f"lo_{i}") < F.col(f"hi_{i}")) & (F.col(f"lo_{j}") < F.col(f"hi_{j}"))
+            if i == j:
+                r = F.when(varies, F.lit(1.0))
+            else:
+                raw = centred(lo, hi) / F.sqrt(centred(lo, lo) * centred(hi, hi))
+                r = F.when(varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
+            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                    r.cast("double").alias("r")))
+    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def _pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     for i, a in enumerate(cols):
         xa = q(a).cast("double")
@@ -153,10 +188,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for j, b in enumerate(cols):
             lo, hi = min(i, j), max(i, j)
             sxy, sxx, syy = (F.col(f"{k}_{lo}_{hi}") for k in ("sxy", "sxx", "syy"))
-            if i == j:
-                r = F.when(sxx > 0, F.lit(1.0))
-            else:
-                r = F.try_divide(sxy, F.sqrt(sxx * syy))
+            r = F.when(sxx > 0, F.lit(1.0)) if i == j else F.try_divide(sxy, F.sqrt(sxx * syy))
             entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                     r.cast("double").alias("r")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

@@ -50,10 +50,14 @@ def with_canonical_codes(df: DataFrame) -> DataFrame:
 
 
 def cohort_filter() -> F.Column:
-    """Complete rows: every canonical code a number, measures and target present, no NaN."""
+    """Complete rows: every code a number, measures and target present, no NaN.
+
+    Tested on the trimmed raw text: a code's canonical form is a number exactly when its
+    trimmed text is a decimal number, so rows can be filtered before any rewriting.
+    """
     cond = F.col(TARGET).isNotNull()
     for c in CODE_COLUMNS:
-        cond = cond & F.col(c).isNotNull() & is_decimal(F.col(c))
+        cond = cond & is_decimal(F.trim(F.col(c)))
     for c in MEASURE_COLUMNS:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(c)
     return cond
@@ -62,16 +66,16 @@ def cohort_filter() -> F.Column:
 def clean_cohort(exam_rows: DataFrame) -> DataFrame:
     """The analysis cohort with canonical text codes.
 
-    One row per record_id: its latest version, codes made canonical, and only rows whose
-    codes are all numbers and whose measures and target are present and not NaN.
+    One row per record_id: its latest version, only rows whose codes are all numbers and
+    whose measures and target are present and not NaN, codes made canonical.
     """
-    return with_canonical_codes(latest_versions(exam_rows)).filter(cohort_filter())
+    return with_canonical_codes(latest_versions(exam_rows).filter(cohort_filter()))
 
 
 def numeric_cohort(exam_rows: DataFrame) -> DataFrame:
-    """The cohort with codes as doubles (canonical numbers cast exactly)."""
-    return clean_cohort(exam_rows).withColumns(
-        {c: F.col(c).cast("double") for c in CODE_COLUMNS})
+    """The cohort with codes read as doubles."""
+    return latest_versions(exam_rows).filter(cohort_filter()).withColumns(
+        {c: F.trim(F.col(c)).try_cast("double") for c in CODE_COLUMNS})
 
 
 def load_numeric_cohort(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from cardiolens.operators.features import FeatureSpec, feature_stages, slot_name
 from cardiolens.operators.splitting import keyed_split
 from cardiolens.plans.cohort import (
     CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET,
-    clean_cohort, exams, load_numeric_cohort)
+    clean_cohort, exams)
 from cardiolens.session import path_exists, run_dir
 from cardiolens.sources.tables import read_table, write_snapshot
 
@@ -51,7 +51,12 @@ def model_cohort(spark: SparkSession, folder: str) -> DataFrame:
             F.col(TARGET).cast("double").alias("label"), "bucket", "split")
         st["cohort_path"] = write_snapshot(
             cohort, run_dir(spark, "tables", f"model_cohort_{_tag(folder)}"))
-    return spark.read.parquet(st["cohort_path"])
+    df = spark.read.parquet(st["cohort_path"])
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # A small cohort is a single file; spread it so training uses every core.
+        df = df.repartition(cores, KEY)
+    return df
 
 
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +151,8 @@ def named_importances(spark: SparkSession, folder: str) -> DataFrame:
 def _raw_ranking(spark: SparkSession, folder: str) -> DataFrame:
     st = _state(spark, folder)
     if "raw_ranking" not in st:
-        cohort = load_numeric_cohort(spark, folder)
+        cohort = model_cohort(spark, folder).withColumns(
+            {c: F.col(c).cast("double") for c in CODE_COLUMNS})
         st["raw_ranking"] = mdl.raw_feature_importances(
             cohort, CLINICAL_COLUMNS, TARGET, num_trees=100, max_depth=12, seed=SEED)
     return st["raw_ranking"]
