@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolens.plans.cohort import KEY, VERSION, exams
@@ -9,7 +11,7 @@ from cardiolens.session import run_dir
 from cardiolens.sources import intake
 from cardiolens.sources.jdbc import jdbc_scan
 from cardiolens.sources.tables import (
-    append_new_keys, read_latest_table, read_table, upsert_latest)
+    append_new_keys, delete_own, read_latest_table, read_table, upsert_latest)
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -17,12 +19,18 @@ LINE_KEY = ["file_name", "line_no"]
 def load_intake(lines: DataFrame, store_dir: str, quarantine_dir: str) -> None:
     """Parse landed lines and load them: accepted rows to the store, rejected to quarantine.
 
-    Both writes append only keys not already present, so re-running a load, or landing
-    a file twice, adds no copies.
+    The lines are parsed once into a staged table split by kind (a barrier that also
+    keeps the optimizer from re-evaluating the parse inside the kind filters); both
+    loads read from it. Each appends only keys not already present, so re-running a
+    load, or landing a file twice, adds no copies.
     """
-    classified = intake.classify_lines(lines)
-    append_new_keys(intake.accepted_rows(classified), store_dir, LINE_KEY)
-    append_new_keys(intake.rejected_rows(classified), quarantine_dir, LINE_KEY)
+    spark = lines.sparkSession
+    staging = f"{store_dir.rstrip('/')}_parsed/{uuid.uuid4().hex[:16]}"
+    intake.classify_lines(lines).write.partitionBy("kind").parquet(staging)
+    parsed = spark.read.parquet(staging)
+    append_new_keys(intake.accepted_rows(parsed), store_dir, LINE_KEY, unique=True)
+    append_new_keys(intake.rejected_rows(parsed), quarantine_dir, LINE_KEY, unique=True)
+    delete_own(spark, staging)
 
 
 def exam_csv_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,9 +27,14 @@ ACCEPTED_COLUMNS = ("file_name", "line_no", "age", "sex", "cp", "trestbps", "cho
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
-def _clean_line(line: Column) -> Column:
-    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
-    return F.when(no_cr.startswith("\ufeff"), no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr)
+def _clean_lines(df: DataFrame) -> DataFrame:
+    """Add ``text``: the line without one trailing carriage return and a leading BOM."""
+    line = F.col("line")
+    no_cr = df.select("*", F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1))
+                      .otherwise(line).alias("_no_cr"))
+    t = F.col("_no_cr")
+    return no_cr.select("*", F.when(t.startswith("\ufeff"), t.substr(F.lit(2), F.length(t)))
+                        .otherwise(t).alias("text")).drop("_no_cr")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -46,8 +51,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     n_fields = len(INTAKE_FIELDS)
     distinct = lines.groupBy("file_name", "line_no").agg(
         F.first("line").alias("line"), F.count(F.lit(1)).alias("copies"))
-    cleaned = distinct.select("file_name", "line_no", "copies",
-                              _clean_line(F.col("line")).alias("text"))
+    cleaned = _clean_lines(distinct).drop("line")
     fields = cleaned.select(
         "*", F.transform(F.split(F.col("text"), ",", -1), lambda f: F.trim(f)).alias("_t"))
     values = fields.select(

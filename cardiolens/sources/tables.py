@@ -84,7 +84,7 @@ def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(table_dir))
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -92,22 +92,25 @@ def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop("_bucket")
 
 
-def append_new_keys(df: DataFrame, table_dir: str, keys: list[str]) -> None:
-    """Append only rows whose key is not yet in the table, so re-running adds no copies."""
+def append_new_keys(df: DataFrame, table_dir: str, keys: list[str], unique: bool = False) -> None:
+    """Append only rows whose key is not yet in the table, so re-running adds no copies.
+
+    ``unique`` declares the rows already unique per key, which skips their own dedupe.
+    """
     spark = df.sparkSession
-    fresh = df.dropDuplicates(keys)
+    fresh = df if unique else df.dropDuplicates(keys)
     if path_exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS"):
         existing = spark.read.parquet(table_dir).select(*keys)
         fresh = fresh.join(existing, on=keys, how="left_anti")
         staging = f"{table_dir.rstrip('/')}_staging/{uuid.uuid4().hex[:16]}"
         fresh.write.mode("errorifexists").parquet(staging)
         spark.read.parquet(staging).write.mode("append").parquet(table_dir)
-        _delete_own(spark, staging)
+        delete_own(spark, staging)
     else:
         fresh.write.mode("append").parquet(table_dir)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
