@@ -73,7 +73,7 @@ def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
     keys = [key] if isinstance(key, str) else list(key)
     incoming = latest_by_key(df, keys, order).withColumn(
         "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    if path_exists(spark, f"{table_dir}/_SUCCESS"):
+    if _has_parquet(spark, table_dir):
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.parquet(table_dir).filter(F.col("_bucket").isin(touched))
         merged = latest_by_key(current.unionByName(incoming), keys, order)
@@ -99,7 +99,7 @@ def append_new_keys(df: DataFrame, table_dir: str, keys: list[str], unique: bool
     """
     spark = df.sparkSession
     fresh = df if unique else df.dropDuplicates(keys)
-    if path_exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS"):
+    if _has_parquet(spark, table_dir):
         existing = spark.read.parquet(table_dir).select(*keys)
         fresh = fresh.join(existing, on=keys, how="left_anti")
         staging = f"{table_dir.rstrip('/')}_staging/{uuid.uuid4().hex[:16]}"
@@ -110,6 +110,21 @@ def append_new_keys(df: DataFrame, table_dir: str, keys: list[str], unique: bool
         fresh.write.mode("append").parquet(table_dir)
 
 
+def _has_parquet(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a table folder holds data files (at any partition depth)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet") and not name.startswith((".", "_")):
+            return True
+    return False
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     jvm = spark.sparkContext._jvm
