@@ -11,7 +11,7 @@ from cardiolens.session import run_dir
 from cardiolens.sources import intake
 from cardiolens.sources.jdbc import jdbc_scan
 from cardiolens.sources.tables import (
-    append_new_keys, delete_own, read_latest_table, read_table, upsert_latest)
+    append_new_keys, delete_own, has_data, read_latest_table, read_table, upsert_latest)
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -27,6 +27,9 @@ def load_intake(lines: DataFrame, store_dir: str, quarantine_dir: str) -> None:
     spark = lines.sparkSession
     staging = f"{store_dir.rstrip('/')}_parsed/{uuid.uuid4().hex[:16]}"
     intake.classify_lines(lines).write.partitionBy("kind").parquet(staging)
+    if not has_data(spark, staging):
+        delete_own(spark, staging)
+        return
     parsed = spark.read.parquet(staging)
     append_new_keys(intake.accepted_rows(parsed), store_dir, LINE_KEY, unique=True)
     append_new_keys(intake.rejected_rows(parsed), quarantine_dir, LINE_KEY, unique=True)

@@ -73,7 +73,7 @@ def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
     keys = [key] if isinstance(key, str) else list(key)
     incoming = latest_by_key(df, keys, order).withColumn(
         "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    if _has_parquet(spark, table_dir):
+    if has_data(spark, table_dir):
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.parquet(table_dir).filter(F.col("_bucket").isin(touched))
         merged = latest_by_key(current.unionByName(incoming), keys, order)
@@ -81,9 +81,10 @@ def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
         merged = incoming
     staging = f"{table_dir}_staging/{uuid.uuid4().hex[:16]}"
     merged.write.mode("errorifexists").partitionBy("_bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(table_dir))
+    if has_data(spark, staging):
+        (spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(table_dir))
     delete_own(spark, staging)
 
 
@@ -99,18 +100,19 @@ def append_new_keys(df: DataFrame, table_dir: str, keys: list[str], unique: bool
     """
     spark = df.sparkSession
     fresh = df if unique else df.dropDuplicates(keys)
-    if _has_parquet(spark, table_dir):
+    if has_data(spark, table_dir):
         existing = spark.read.parquet(table_dir).select(*keys)
         fresh = fresh.join(existing, on=keys, how="left_anti")
         staging = f"{table_dir.rstrip('/')}_staging/{uuid.uuid4().hex[:16]}"
         fresh.write.mode("errorifexists").parquet(staging)
-        spark.read.parquet(staging).write.mode("append").parquet(table_dir)
+        if has_data(spark, staging):
+            spark.read.parquet(staging).write.mode("append").parquet(table_dir)
         delete_own(spark, staging)
     else:
         fresh.write.mode("append").parquet(table_dir)
 
 
-def _has_parquet(spark: SparkSession, table_dir: str) -> bool:
+def has_data(spark: SparkSession, table_dir: str) -> bool:
     """Whether a table folder holds data files (at any partition depth)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
