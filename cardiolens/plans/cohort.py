@@ -63,18 +63,28 @@ def cohort_filter() -> F.Column:
     return cond
 
 
+# Columns a cohort row carries; selecting them before the latest-version aggregate lets
+# the Parquet scan skip the rest (notably the free-text note).
+COHORT_COLUMNS = (KEY, VERSION, "site_id", "exam_ts", *MEASURE_COLUMNS, *CODE_COLUMNS, TARGET)
+
+
+def current_cohort_rows(exam_rows: DataFrame) -> DataFrame:
+    """Latest version per record of the cohort columns, complete rows only."""
+    return latest_versions(exam_rows.select(*COHORT_COLUMNS)).filter(cohort_filter())
+
+
 def clean_cohort(exam_rows: DataFrame) -> DataFrame:
     """The analysis cohort with canonical text codes.
 
     One row per record_id: its latest version, only rows whose codes are all numbers and
     whose measures and target are present and not NaN, codes made canonical.
     """
-    return with_canonical_codes(latest_versions(exam_rows).filter(cohort_filter()))
+    return with_canonical_codes(current_cohort_rows(exam_rows))
 
 
 def numeric_cohort(exam_rows: DataFrame) -> DataFrame:
     """The cohort with codes read as doubles."""
-    return latest_versions(exam_rows).filter(cohort_filter()).withColumns(
+    return current_cohort_rows(exam_rows).withColumns(
         {c: F.trim(F.col(c)).try_cast("double") for c in CODE_COLUMNS})
 
 

@@ -118,7 +118,7 @@ def approx_box_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_measure_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of each measurement over current exam versions."""
-    versions = latest_versions(exams(spark, folder))
+    versions = latest_versions(exams(spark, folder).select(KEY, "loaded_at", *MEASURE_COLUMNS))
     return distributions.approx_deciles(versions, MEASURE_COLUMNS, accuracy=100_000)
 
 

@@ -9,7 +9,7 @@ from cardiolens.functions.codes import canonical_code
 from cardiolens.functions.timeutil import MICROS_PER_DAY, hours_between, micros_between, utc_month
 from cardiolens.operators import cleaning, profiling
 from cardiolens.plans.cohort import (
-    CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MEASURE_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC,
+    CLINICAL_COLUMNS, CODE_COLUMNS, COHORT_COLUMNS, KEY, MEASURE_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC,
     TARGET, VERSION, code_domains, cohort_filter, exams, latest_versions, with_canonical_codes)
 from cardiolens.session import run_dir
 from cardiolens.sources.tables import read_table, write_snapshot
@@ -153,7 +153,7 @@ def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per clinic: current records, complete ones, mean age and cholesterol, disease share."""
-    versions = latest_versions(exams(spark, folder))
+    versions = latest_versions(exams(spark, folder).select(*COHORT_COLUMNS))
     complete = cohort_filter()
     per_site = versions.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(complete).alias("complete"),
