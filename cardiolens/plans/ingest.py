@@ -2,44 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolens.plans.cohort import KEY, VERSION, exams
-from cardiolens.session import run_dir
+from cardiolens.session import folder_tag, run_dir
 from cardiolens.sources import intake
 from cardiolens.sources.jdbc import jdbc_scan
-from cardiolens.sources.tables import (
-    append_new_keys, delete_own, has_data, read_latest_table, read_table, upsert_latest)
-
-LINE_KEY = ["file_name", "line_no"]
-
-
-def load_intake(lines: DataFrame, store_dir: str, quarantine_dir: str) -> None:
-    """Parse landed lines and load them: accepted rows to the store, rejected to quarantine.
-
-    The lines are parsed once into a staged table split by kind (a barrier that also
-    keeps the optimizer from re-evaluating the parse inside the kind filters); both
-    loads read from it. Each appends only keys not already present, so re-running a
-    load, or landing a file twice, adds no copies.
-    """
-    spark = lines.sparkSession
-    staging = f"{store_dir.rstrip('/')}_parsed/{uuid.uuid4().hex[:16]}"
-    intake.classify_lines(lines).write.partitionBy("kind").parquet(staging)
-    if not has_data(spark, staging):
-        delete_own(spark, staging)
-        return
-    parsed = spark.read.parquet(staging)
-    append_new_keys(intake.accepted_rows(parsed), store_dir, LINE_KEY, unique=True)
-    append_new_keys(intake.rejected_rows(parsed), quarantine_dir, LINE_KEY, unique=True)
-    delete_own(spark, staging)
-
+from cardiolens.sources.intake import load_intake
+from cardiolens.sources.tables import read_latest_table, read_table, upsert_latest
 
 def exam_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed CSV lines into the exam store table and return the stored rows."""
-    store = run_dir(spark, "tables", "exam_store")
-    quarantine = run_dir(spark, "tables", "exam_store_quarantine")
+    store = run_dir(spark, "tables", f"exam_store_{folder_tag(folder)}")
+    quarantine = run_dir(spark, "tables", f"exam_store_quarantine_{folder_tag(folder)}")
     load_intake(read_table(spark, folder, "intake_lines"), store, quarantine)
     return spark.read.parquet(store).select(*intake.ACCEPTED_COLUMNS)
 
@@ -51,7 +26,7 @@ def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def exam_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the stored exam versions into the curated latest-version table and read it."""
-    curated = run_dir(spark, "tables", "curated_exams")
+    curated = run_dir(spark, "tables", f"curated_exams_{folder_tag(folder)}")
     upsert_latest(exams(spark, folder), curated, KEY, VERSION)
     return read_latest_table(spark, curated)
 

@@ -8,8 +8,6 @@ fitted models are shared by every job of the session instead of being refitted.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -24,7 +22,7 @@ from cardiolens.operators.splitting import keyed_split
 from cardiolens.plans.cohort import (
     CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET,
     clean_cohort, exams)
-from cardiolens.session import path_exists, run_dir
+from cardiolens.session import folder_tag, path_exists, run_dir
 from cardiolens.sources.tables import read_table, write_snapshot
 
 SPEC = FeatureSpec(categorical=MODEL_CATEGORICAL, numeric=MODEL_NUMERIC, target=TARGET)
@@ -39,7 +37,7 @@ def _state(spark: SparkSession, folder: str) -> dict:
 
 
 def _tag(folder: str) -> str:
-    return hashlib.sha1(folder.encode("utf-8")).hexdigest()[:10]
+    return folder_tag(folder)
 
 
 def model_cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +244,7 @@ def tree_depth_search(spark: SparkSession, folder: str, depths=(2, 4, 6, 8, 10,
     cv = CrossValidator(estimator=Pipeline(stages=feature_stages(SPEC) + [tree]),
                         estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        numFolds=3, foldCol="fold", parallelism=3, seed=SEED)
+                        numFolds=3, foldCol="fold", parallelism=6, seed=SEED)
     fitted = cv.fit(train)
     scores = [(int(pm[tree.maxDepth]), float(m)) for pm, m in zip(grid, fitted.avgMetrics)]
     best = sorted(scores, key=lambda t: (-t[1], t[0]))[0][0]

@@ -15,7 +15,8 @@ from cardiolens.functions.timeutil import utc_month
 from cardiolens.operators import evaluation as ev
 from cardiolens.operators.sizing import bounded_collect
 from cardiolens.plans.cohort import exams, latest_targets
-from cardiolens.sources.tables import read_table
+from cardiolens.session import folder_tag, run_dir
+from cardiolens.sources.tables import read_table, write_snapshot
 
 MODEL = "model_name"
 CLASSES = 5
@@ -148,13 +149,22 @@ def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_log_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate each logged prediction; the first failing check is its reason."""
-    return validate_predictions(prediction_log(spark, folder))
+    """Validate each logged prediction; the first failing check is its reason.
+
+    The checked log rows are written once, partitioned by status, so the
+    ``quarantined`` part is the quarantine table monitoring jobs can skip.
+    """
+    checked = validate_predictions(prediction_log(spark, folder), keep_row=True)
+    snapshot = write_snapshot(checked, run_dir(spark, "tables", f"prediction_log_validation_{folder_tag(folder)}"),
+                              partition_by=["status"])
+    return spark.read.parquet(snapshot).select("pred_id", "status", "reason")
 
 
-def validate_predictions(log: DataFrame) -> DataFrame:
+def validate_predictions(log: DataFrame, keep_row: bool = False) -> DataFrame:
     """``pred_id, status, reason`` with reasons checked in order: no_prediction,
-    no_probability, wrong_length, bad_sum (off 1 by more than 0.001), argmax_mismatch."""
+    no_probability, wrong_length, bad_sum (off 1 by more than 0.001), argmax_mismatch.
+
+    With ``keep_row`` every log column is kept beside the result."""
     p = F.col("probability")
     argmax = F.array_position(p, F.array_max(p)) - 1
     reason = (F.when(F.col("predicted").isNull(), "no_prediction")
@@ -162,5 +172,25 @@ def validate_predictions(log: DataFrame) -> DataFrame:
               .when(F.size(p) != CLASSES, "wrong_length")
               .when(F.abs(F.aggregate(p, F.lit(0.0), lambda acc, x: acc + x) - 1) > 0.001, "bad_sum")
               .when(F.col("predicted") != argmax.cast("double"), "argmax_mismatch"))
-    return log.select("pred_id", F.when(reason.isNull(), "valid").otherwise("quarantined")
-                      .alias("status"), reason.alias("reason"))
+    status = F.when(reason.isNull(), "valid").otherwise("quarantined").alias("status")
+    if keep_row:
+        return log.select("*", reason.alias("reason"), status)
+    return log.select("pred_id", status, reason.alias("reason"))
+
+
+def model_accuracy_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of each deployed model per clinic of the scored exam's latest version.
+
+    Shows where a model underperforms; the clinic comes from the same latest-version
+    aggregate as the diagnosis, so one narrow row per record is joined to the log.
+    """
+    log = prediction_log(spark, folder).filter(F.col("predicted").isNotNull())
+    latest = (exams(spark, folder).select("record_id", "loaded_at", "site_id", "target")
+              .groupBy("record_id")
+              .agg(F.max_by(F.struct("target", "site_id"), "loaded_at").alias("_v"))
+              .select("record_id", F.col("_v.target").alias("target"), F.col("_v.site_id").alias("site_id"))
+              .filter(F.col("target").isNotNull()))
+    rows = log.join(latest, "record_id")
+    return rows.groupBy(MODEL, "site_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("predicted") == F.col("target").cast("double")).cast("double")).alias("accuracy"))

@@ -11,7 +11,7 @@ from cardiolens.operators import cleaning, profiling
 from cardiolens.plans.cohort import (
     CLINICAL_COLUMNS, CODE_COLUMNS, COHORT_COLUMNS, KEY, MEASURE_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC,
     TARGET, VERSION, code_domains, cohort_filter, exams, latest_versions, with_canonical_codes)
-from cardiolens.session import run_dir
+from cardiolens.session import folder_tag, run_dir
 from cardiolens.sources.tables import read_table, write_snapshot
 
 CLINICAL_WITH_TARGET = CLINICAL_COLUMNS + (TARGET,)
@@ -165,9 +165,9 @@ def site_profile(spark: SparkSession, folder: str) -> DataFrame:
         "site_id", "site_code", "records", "complete", "mean_age", "mean_chol", "disease_share")
 
 
-def _write_checked(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _write_checked(spark: SparkSession, df: DataFrame, name: str, folder: str) -> DataFrame:
     """Write checked rows once, split by status; the quarantined part is the quarantine table."""
-    table = run_dir(spark, "tables", name)
+    table = run_dir(spark, "tables", f"{name}_{folder_tag(folder)}")
     snapshot = write_snapshot(df, table, partition_by=["status"])
     return spark.read.parquet(snapshot)
 
@@ -204,7 +204,7 @@ def exam_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     curated table and the ``quarantined`` part the quarantine table.
     """
     checked = exam_validation(exams(spark, folder), code_domains(spark, folder))
-    stored = _write_checked(spark, checked, "exam_validation")
+    stored = _write_checked(spark, checked, "exam_validation", folder)
     return stored.select(KEY, "status", "reason", "bad_columns")
 
 
@@ -230,7 +230,7 @@ def scoring_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Requests checked before scoring, quarantined ones written with their reason."""
     checked = request_validation(read_table(spark, folder, "scoring_requests"),
                                  code_domains(spark, folder))
-    stored = _write_checked(spark, checked, "request_validation")
+    stored = _write_checked(spark, checked, "request_validation", folder)
     return stored.select("request_id", "status", "reason")
 
 
@@ -250,3 +250,27 @@ def category_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return long.groupBy("month", "column_name").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("non_canonical").alias("non_canonical"),
         F.count_if("unexpected").alias("unexpected"))
+
+
+def site_code_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clinic and exam month: stored rows and the share with non-canonical or unexpected codes.
+
+    A row is non-canonical when any code's stored text differs from its canonical form,
+    and unexpected when any canonical code is missing or outside its column's domain;
+    clinics whose source systems need fixing stand out.
+    """
+    domains = code_domains(spark, folder)
+    df = exams(spark, folder).select("site_id", "exam_ts", *CODE_COLUMNS)
+    non_canonical = F.lit(False)
+    unexpected = F.lit(False)
+    for c in CODE_COLUMNS:
+        canon = canonical_code(c)
+        non_canonical = non_canonical | (F.col(c).isNotNull() & ~F.col(c).eqNullSafe(canon))
+        unexpected = unexpected | canon.isNull() | ~canon.isin(domains.get(c, ([], None))[0])
+    flagged = df.select("site_id", utc_month(F.col("exam_ts")).alias("month"),
+                        non_canonical.alias("_nc"), F.coalesce(unexpected, F.lit(True)).alias("_ux"))
+    return flagged.groupBy("site_id", "month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_nc").alias("non_canonical_rows"),
+        F.count_if("_ux").alias("unexpected_rows")).withColumns({
+            "non_canonical_share": F.col("non_canonical_rows") / F.col("rows"),
+            "unexpected_share": F.col("unexpected_rows") / F.col("rows")})

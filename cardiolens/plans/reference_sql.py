@@ -451,3 +451,39 @@ FEATURE_SLOT_NAMES_SQL = (
     + ") SELECT CAST(row_number() OVER (ORDER BY o, part, r) - 1 AS INTEGER) AS slot, column_name AS source_column, name FROM slots")
 
 FEATURE_ASSEMBLY_SQL = f"WITH {COHORT} SELECT record_id, [age, trestbps, chol, thalach, oldpeak] AS numeric_features FROM cohort"
+
+_AUDITED = [c for c in EXAM_COLUMNS if c not in ("record_id", "loaded_at")]
+_PACK = "struct_pack(" + ", ".join(f"{c} := {c}" for c in _AUDITED) + ")"
+DUPLICATE_RECORD_AUDIT_SQL = (
+    f"WITH g AS (SELECT record_id, count(*) AS rows, count(DISTINCT loaded_at) AS versions, "
+    f"min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, arg_min({_PACK}, loaded_at) AS f, "
+    f"arg_max({_PACK}, loaded_at) AS l FROM heart_exams GROUP BY record_id HAVING count(*) > 1) "
+    "SELECT record_id, rows, versions, first_loaded, last_loaded, list_filter(["
+    + ", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _AUDITED)
+    + "], lambda x: x IS NOT NULL) AS changed_columns FROM g")
+
+_CHECKED = list(CODES) + list(MEASURES) + ["target"]
+EXAM_VALIDATION_QUARANTINE_SQL = (
+    f"WITH {LATEST}, v AS (SELECT record_id, " + ", ".join(f"{canon(c)} AS {c}" for c in CODES)
+    + ", " + ", ".join(MEASURES) + ", target FROM latest), "
+    "m AS (SELECT record_id, list_filter(["
+    + ", ".join(f"CASE WHEN {_missing(c) if c in MEASURES else c + ' IS NULL'} THEN '{c}' END" for c in _CHECKED)
+    + "], lambda x: x IS NOT NULL) AS miss, list_filter(["
+    + ", ".join(f"CASE WHEN {c} NOT IN {_domain(c)} THEN '{c}' END" for c in CODES)
+    + "], lambda x: x IS NOT NULL) AS bad FROM v) "
+    "SELECT record_id, CASE WHEN len(miss) > 0 OR len(bad) > 0 THEN 'quarantined' ELSE 'valid' END AS status, "
+    "CASE WHEN len(miss) > 0 THEN 'missing' WHEN len(bad) > 0 THEN 'bad_code' END AS reason, "
+    "CASE WHEN len(miss) > 0 THEN miss WHEN len(bad) > 0 THEN bad ELSE []::VARCHAR[] END AS bad_columns FROM m")
+
+SITE_CODE_DRIFT_SQL = (
+    "WITH f AS (SELECT site_id, CAST(date_trunc('month', timezone('UTC', exam_ts)) AS DATE) AS month, ("
+    + " OR ".join(f"coalesce({c} IS NOT NULL AND {c} IS DISTINCT FROM {canon(c)}, false)" for c in CODES)
+    + ") AS nc, (" + " OR ".join(f"coalesce({canon(c)} IS NULL OR {canon(c)} NOT IN {_domain(c)}, true)" for c in CODES)
+    + ") AS ux FROM heart_exams) SELECT site_id, month, count(*) AS rows, count(*) FILTER (WHERE nc) AS non_canonical_rows, "
+    "count(*) FILTER (WHERE ux) AS unexpected_rows, count(*) FILTER (WHERE nc) / count(*) AS non_canonical_share, "
+    "count(*) FILTER (WHERE ux) / count(*) AS unexpected_share FROM f GROUP BY ALL")
+
+MODEL_ACCURACY_BY_SITE_SQL = (
+    f"WITH {LATEST} SELECT p.model_name, l.site_id, count(*) AS n, "
+    "avg(CASE WHEN p.predicted = l.target THEN 1.0 ELSE 0.0 END) AS accuracy FROM prediction_log p "
+    "JOIN latest l USING (record_id) WHERE p.predicted IS NOT NULL AND l.target IS NOT NULL GROUP BY ALL")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.operators import models as mdl
-from cardiolens.plans.modelling import _tag, saved_exam_model
+from cardiolens.plans.modelling import _tag, saved_exam_model, score_requests
 from cardiolens.session import run_dir
 from cardiolens.sources import intake
 from cardiolens.sources.tables import read_latest_table, read_snapshot, read_table
@@ -32,7 +32,8 @@ def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score streamed scoring requests once each with the saved exam model."""
     model = mdl.load_model(saved_exam_model(spark, folder))
     sink, ckpt = _dirs(spark, folder, "scoring")
-    jobs.stream_scoring(_source(spark, folder, "scoring_requests"), model, sink, ckpt)
+    jobs.stream_scoring(_source(spark, folder, "scoring_requests"),
+                        lambda requests: score_requests(model, requests), sink, ckpt)
     return spark.read.parquet(sink).select("request_id", "received_at", "prediction", "probability")
 
 

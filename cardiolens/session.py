@@ -66,6 +66,13 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return _join(_RUN_DIRS[key], *parts)
 
 
+def folder_tag(folder: str) -> str:
+    """A short stable tag of an input folder, so outputs of different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
 def _join(base: str, *parts: str) -> str:
     path = base.rstrip("/")
     for part in parts:

@@ -9,10 +9,13 @@ with the number of lines; a re-landed file is reduced by its (file, line) key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.functions.codes import DECIMAL_PATTERN
+from cardiolens.sources.tables import append_new_keys, delete_own, has_data
 
 # The landed file layout: field name and whether it holds an integer code.
 INTAKE_FIELDS = (
@@ -117,3 +120,26 @@ def file_summary(lines: DataFrame) -> DataFrame:
         (F.max("copies") > 1).alias("landed_twice"),
     )
     return per_kind
+
+
+LINE_KEY = ["file_name", "line_no"]
+
+
+def load_intake(lines: DataFrame, store_dir: str, quarantine_dir: str) -> None:
+    """Parse landed lines and load them: accepted rows to the store, rejected to quarantine.
+
+    The lines are parsed once into a staged table split by kind (a barrier that also
+    keeps the optimizer from re-evaluating the parse inside the kind filters); both
+    loads read from it. Each appends only keys not already present, so re-running a
+    load, or landing a file twice, adds no copies.
+    """
+    spark = lines.sparkSession
+    staging = f"{store_dir.rstrip('/')}_parsed/{uuid.uuid4().hex[:16]}"
+    classify_lines(lines).write.partitionBy("kind").parquet(staging)
+    if not has_data(spark, staging):
+        delete_own(spark, staging)
+        return
+    parsed = spark.read.parquet(staging)
+    append_new_keys(accepted_rows(parsed), store_dir, LINE_KEY, unique=True)
+    append_new_keys(rejected_rows(parsed), quarantine_dir, LINE_KEY, unique=True)
+    delete_own(spark, staging)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from cardiolens.functions.timeutil import utc_date
-from cardiolens.plans.ingest import load_intake
+from cardiolens.sources.intake import load_intake
 from cardiolens.sources.tables import upsert_latest, write_snapshot
 
 
@@ -40,17 +41,15 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def stream_scoring(requests: DataFrame, model: PipelineModel, sink_dir: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Score each distinct request once with a fitted model; Parquet sink, exactly once.
+def stream_scoring(requests: DataFrame, scorer: Callable[[DataFrame], DataFrame], sink_dir: str,
+                   checkpoint: str, available_now: bool = True, key: str = "request_id") -> StreamingQuery:
+    """Score each distinct request once; Parquet sink, exactly once.
 
-    Re-sent copies are dropped by request_id in the state store, with no watermark, so a
-    request arriving weeks late is still scored, and a copy never is. Requests with a
-    missing or NaN measurement get NULL prediction and probability.
+    ``scorer`` maps requests to predictions row by row (a fitted model's transform).
+    Re-sent copies are dropped by ``key`` in the state store, with no watermark, so a
+    request arriving weeks late is still scored, and a copy never is.
     """
-    from cardiolens.plans.modelling import score_requests
-
-    scored = score_requests(model, requests.dropDuplicates(["request_id"]))
+    scored = scorer(requests.dropDuplicates([key]))
     writer = (scored.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return _run(_trigger(writer, available_now).start(sink_dir), available_now)

@@ -25,6 +25,10 @@ CASES = {
     "site_profile": (quality.site_profile, ref.SITE_PROFILE_SQL),
     "scoring_request_validation": (quality.scoring_request_validation, ref.SCORING_REQUEST_VALIDATION_SQL),
     "category_drift_by_month": (quality.category_drift_by_month, ref.CATEGORY_DRIFT_BY_MONTH_SQL),
+    "duplicate_record_audit": (quality.duplicate_record_audit, ref.DUPLICATE_RECORD_AUDIT_SQL),
+    "site_code_drift": (quality.site_code_drift, ref.SITE_CODE_DRIFT_SQL),
+    "model_accuracy_by_site": (monitoring.model_accuracy_by_site, ref.MODEL_ACCURACY_BY_SITE_SQL),
+    "exam_validation_quarantine": (quality.exam_validation_quarantine, ref.EXAM_VALIDATION_QUARANTINE_SQL),
     "keyed_split": (exploration.keyed_split, ref.KEYED_SPLIT_SQL),
     "split_class_counts": (exploration.split_class_counts, ref.SPLIT_CLASS_COUNTS_SQL),
     "summary_statistics": (exploration.summary_statistics, ref.SUMMARY_STATISTICS_SQL),

@@ -48,10 +48,12 @@ def test_scoring_stream_scores_each_request_once(spark, small_dir, scratch):
     requests = read_table(spark, small_dir, "scoring_requests")
     landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
     _land(requests, landing, 2, "received_at")
-    jobs.stream_scoring(_stream(spark, landing, requests.schema), model, sink, ckpt)
+    jobs.stream_scoring(_stream(spark, landing, requests.schema),
+                        lambda df: modelling.score_requests(model, df), sink, ckpt)
     # The whole table lands again: every request is now a re-sent copy.
     _land(requests, landing, 2, "received_at", descending=False)
-    jobs.stream_scoring(_stream(spark, landing, requests.schema), model, sink, ckpt)
+    jobs.stream_scoring(_stream(spark, landing, requests.schema),
+                        lambda df: modelling.score_requests(model, df), sink, ckpt)
     got = spark.read.parquet(sink)
     batch = modelling.score_requests(model, requests.dropDuplicates(["request_id"]))
     assert got.count() == got.select("request_id").distinct().count() == batch.count()
