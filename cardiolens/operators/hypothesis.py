@@ -6,6 +6,7 @@ p-values come from Commons Math on the aggregated rows only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -134,43 +135,51 @@ def tukey_pairs(df: DataFrame, value: str, by: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str], pairwise: bool = False) -> DataFrame:
     """Pearson r for every ordered pair: ``col_a, col_b, r``.
 
-    By default over rows complete in all columns, from one aggregate of plain sums (n,
-    sum x, sum x*y, and min/max to recognise constant columns): a few hundred cheap
-    buffers that stay inside whole-stage codegen. With ``pairwise``, each pair uses its
-    own complete rows through ``regr_sxy``/``regr_sxx``/``regr_syy``. A constant column
-    gives NULL, never an error; r(a, a) is 1 for a non-constant column.
+    By default over rows complete in all columns. Each row expands into one entry per
+    column carrying the row's value array, and one aggregate per column gathers n, sum,
+    min, max and its row of the Gram matrix: k groups of k + 4 fields, which stays inside
+    whole-stage codegen and is reduced map-side (one wide aggregate of k^2 fields would
+    not be). The k x k sums then give r; min and max recognise constant columns, whose r
+    is NULL, never an error; r(a, a) is 1 otherwise. With ``pairwise``, each pair uses
+    its own complete rows through ``regr_sxy``/``regr_sxx``/``regr_syy``.
     """
     cols = list(cols)
     if pairwise:
         return _pairwise_correlation(df, cols)
+    spark = df.sparkSession
+    k = len(cols)
     x = [q(c).cast("double") for c in cols]
     complete = df
     for xi in x:
         complete = complete.filter(xi.isNotNull() & ~F.isnan(xi))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, xi in enumerate(x):
-        aggs += [F.sum(xi).alias(f"s_{i}"), F.min(xi).alias(f"lo_{i}"), F.max(xi).alias(f"hi_{i}")]
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(xi * x[j]).alias(f"p_{i}_{j}"))
-    row = complete.agg(*aggs)
-    n = F.col("n").cast("double")
-
-    def centred(i: int, j: int) -> Column:
-        return F.col(f"p_{i}_{j}") - F.col(f"s_{i}") * F.col(f"s_{j}") / n
-
-    entries = []
+    values = F.array(*x)
+    long = complete.select(F.posexplode(values).alias("i", "xi"), values.alias("v"))
+    gram = long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("xi").alias("s"), F.min("xi").alias("lo"),
+        F.max("xi").alias("hi"), *[F.sum(F.col("xi") * F.col("v")[j]).alias(f"p{j}") for j in range(k)])
+    rows = {r["i"]: r for r in gram.collect()}
+    out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            varies = (F.col(f"lo_{i}") < F.col(f"hi_{i}")) & (F.col(f"lo_{j}") < F.col(f"hi_{j}"))
-            if i == j:
-                r = F.when(varies, F.lit(1.0))
-            else:
-                raw = centred(lo, hi) / F.sqrt(centred(lo, lo) * centred(hi, hi))
-                r = F.when(varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    r.cast("double").alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            out.append((a, b, _pearson(rows, i, j)))
+    return spark.createDataFrame(out, "col_a string, col_b string, r double")
+
+
+def _pearson(rows: dict, i: int, j: int) -> float | None:
+    if i not in rows or j not in rows:
+        return None
+    ri, rj = rows[i], rows[j]
+    if not (ri["lo"] < ri["hi"] and rj["lo"] < rj["hi"]):
+        return None
+    if i == j:
+        return 1.0
+    n = float(ri["n"])
+    cov = ri[f"p{j}"] - ri["s"] * rj["s"] / n
+    var_i = ri[f"p{i}"] - ri["s"] * ri["s"] / n
+    var_j = rj[f"p{j}"] - rj["s"] * rj["s"] / n
+    if var_i <= 0 or var_j <= 0:
+        return None
+    return max(-1.0, min(1.0, cov / math.sqrt(var_i * var_j)))
 
 
 def _pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
