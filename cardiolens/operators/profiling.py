@@ -63,25 +63,22 @@ def summary_stats(df: DataFrame, cols: Sequence[str] | None = None,
     """``describe()`` as numbers: ``column_name, n, mean, stddev, min, max``.
 
     ``stddev`` is the sample deviation (NULL for one value). Doubles are rounded as
-    pandas does when ``decimals`` is given.
+    pandas does when ``decimals`` is given. Rows are read in long form, one group per
+    column, so the aggregate stays narrow (and in whole-stage codegen) however many
+    columns are described.
     """
     cols = list(cols or df.columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = q(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}")]
-    row = df.agg(*aggs)
+    long = melt(df, cols)
+    stats = long.groupBy("column_name").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
+        F.max("value").alias("max"))
 
-    def r(col):
-        return round_half_even(col, decimals) if decimals is not None else col
+    def r(name):
+        col = F.col(name)
+        return (round_half_even(col, decimals) if decimals is not None else col).alias(name)
 
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                        r(F.col(f"m{i}")).alias("mean"), r(F.col(f"s{i}")).alias("stddev"),
-                        r(F.col(f"lo{i}")).alias("min"), r(F.col(f"hi{i}")).alias("max"))
-               for i, c in enumerate(cols)]
-    return _long(row, entries)
+    return stats.select("column_name", "n", r("mean"), r("stddev"), r("min"), r("max"))
 
 
 def group_means(df: DataFrame, by: str, cols: Sequence[str] | None = None,
