@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import NumericType, StringType
 
 from cardiolens.functions.codes import as_number, canonical_code
 from cardiolens.functions.numeric import is_missing
@@ -108,10 +108,6 @@ def map_to_domains(df: DataFrame, domains: Mapping[str, tuple[Sequence[str], str
     return df.select(*out, replaced.cast("int").alias(count_as))
 
 
-def is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
-
-
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """First ``n`` rows; ordered (planned as a top-k) when ``order_by`` is given."""
     if order_by:

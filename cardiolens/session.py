@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,11 +79,6 @@ def _join(base: str, *parts: str) -> str:
     return path
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed from Python."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
@@ -126,11 +120,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Cores Spark reports, used to size partition counts."""
-    try:
-        return max(1, spark.sparkContext.defaultParallelism)
-    except Exception:
-        return os.cpu_count() or 1

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, column: str,
@@ -69,11 +68,3 @@ def csv_ingest(spark: SparkSession, path: str, schema, null_value: str = "?",
     if url and table:
         jdbc_write(df, url, table, properties)
     return df
-
-
-def with_range_partition_id(df: DataFrame, column: str, lower: int, upper: int,
-                            parts: int) -> DataFrame:
-    """Label rows with the range a partitioned scan assigns them to (for audits)."""
-    stride = max(1, (upper - lower) // max(1, parts))
-    idx = F.floor((F.col(column) - F.lit(lower)) / F.lit(stride))
-    return df.withColumn("_range", F.least(F.greatest(idx, F.lit(0)), F.lit(parts - 1)))

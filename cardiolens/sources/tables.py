@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.session import path_exists, read_text, write_text
+from cardiolens.session import read_text, write_text
 
 POINTER_FILE = "_current_snapshot"
 

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardiolens.operators import models as mdl
 from cardiolens.plans import modelling
