@@ -58,21 +58,41 @@ def latest_by_key(df: DataFrame, key, order: str) -> DataFrame:
             .select([F.col("_latest").getField(c).alias(c) for c in cols]))
 
 
+BUCKET_FILE = "_bucket_count"
+
+
+def _table_buckets(spark: SparkSession, table_dir: str, requested: int | None) -> int:
+    """The hash-bucket count of a keyed table, fixed when the table is created.
+
+    An existing table keeps its count (a key must always land in the same bucket); a new
+    one takes ``requested`` or the session's shuffle partition count, which is sized to
+    the data, and records it beside the data.
+    """
+    recorded = read_text(spark, f"{table_dir}/{BUCKET_FILE}")
+    if recorded:
+        return int(recorded.strip())
+    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    write_text(spark, f"{table_dir}/{BUCKET_FILE}", str(buckets))
+    return buckets
+
+
 def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
-                  buckets: int = 64) -> None:
+                  buckets: int | None = None) -> None:
     """Merge rows into a table that holds exactly the latest version of each key.
 
-    The table is stored in ``buckets`` hash partitions of the key. A merge reads only the
-    partitions the new rows touch, keeps the greatest ``order`` per key over old and new
-    rows, stages the result and swaps just those partitions in with a dynamic partition
-    overwrite. An older version never replaces a newer one, and applying the same rows
-    again changes nothing, so a retried batch is harmless.
+    The table is stored in hash buckets of the key. A merge reads only the buckets the
+    new rows touch, keeps the greatest ``order`` per key over old and new rows, stages
+    the result with one writer per bucket (so files grow with buckets, not with tasks
+    times buckets) and swaps just those buckets in with a dynamic partition overwrite.
+    An older version never replaces a newer one, and applying the same rows again
+    changes nothing, so a retried batch is harmless.
     """
     spark = df.sparkSession
     table_dir = table_dir.rstrip("/")
+    n_buckets = _table_buckets(spark, table_dir, buckets)
     keys = [key] if isinstance(key, str) else list(key)
     incoming = latest_by_key(df, keys, order).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int"))
     if has_data(spark, table_dir):
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.parquet(table_dir).filter(F.col("_bucket").isin(touched))
@@ -80,7 +100,8 @@ def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
     else:
         merged = incoming
     staging = f"{table_dir}_staging/{uuid.uuid4().hex[:16]}"
-    merged.write.mode("errorifexists").partitionBy("_bucket").parquet(staging)
+    (merged.repartition(n_buckets, "_bucket").write.mode("errorifexists")
+     .partitionBy("_bucket").parquet(staging))
     if has_data(spark, staging):
         (spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
