@@ -194,3 +194,21 @@ def model_accuracy_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy(MODEL, "site_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted") == F.col("target").cast("double")).cast("double")).alias("accuracy"))
+
+
+def class_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Per model, class and probability bin: predicted probability against observed class share.
+
+    Every scored row with five present probabilities contributes one entry per class
+    (its probability for that class and whether the recorded diagnosis is that class),
+    so one aggregate gives all classes' reliability curves.
+    """
+    rows = scored_rows(spark, folder, require_prediction=False)
+    p = F.col("probability")
+    complete = p.isNotNull() & (F.size(p) == CLASSES) & F.forall(p, lambda x: x.isNotNull())
+    entries = rows.filter(complete).select(
+        MODEL, "label", F.posexplode(p).alias("class", "prob"))
+    b = F.least(F.greatest(F.floor(F.col("prob") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (entries.groupBy(MODEL, F.col("class").cast("int").alias("class"), b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("prob").alias("mean_probability"),
+                 F.avg((F.col("label") == F.col("class").cast("double")).cast("double")).alias("observed_share")))

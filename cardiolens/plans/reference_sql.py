@@ -487,3 +487,12 @@ MODEL_ACCURACY_BY_SITE_SQL = (
     f"WITH {LATEST} SELECT p.model_name, l.site_id, count(*) AS n, "
     "avg(CASE WHEN p.predicted = l.target THEN 1.0 ELSE 0.0 END) AS accuracy FROM prediction_log p "
     "JOIN latest l USING (record_id) WHERE p.predicted IS NOT NULL AND l.target IS NOT NULL GROUP BY ALL")
+
+CLASS_CALIBRATION_SQL = (
+    f"WITH {LATEST}, e AS (SELECT p.model_name, CAST(l.target AS DOUBLE) AS label, "
+    "CAST(generate_subscripts(p.probability, 1) - 1 AS INTEGER) AS class, unnest(p.probability) AS prob "
+    "FROM prediction_log p JOIN latest l USING (record_id) WHERE l.target IS NOT NULL "
+    "AND p.probability IS NOT NULL AND len(p.probability) = 5 AND list_count(p.probability) = 5) "
+    "SELECT model_name, class, CAST(least(greatest(floor(prob * 10), 0), 9) AS INTEGER) AS bin, count(*) AS n, "
+    "avg(prob) AS mean_probability, avg(CASE WHEN label = class THEN 1.0 ELSE 0.0 END) AS observed_share "
+    "FROM e GROUP BY ALL")

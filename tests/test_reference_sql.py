@@ -28,6 +28,7 @@ CASES = {
     "duplicate_record_audit": (quality.duplicate_record_audit, ref.DUPLICATE_RECORD_AUDIT_SQL),
     "site_code_drift": (quality.site_code_drift, ref.SITE_CODE_DRIFT_SQL),
     "model_accuracy_by_site": (monitoring.model_accuracy_by_site, ref.MODEL_ACCURACY_BY_SITE_SQL),
+    "class_calibration": (monitoring.class_calibration, ref.CLASS_CALIBRATION_SQL),
     "exam_validation_quarantine": (quality.exam_validation_quarantine, ref.EXAM_VALIDATION_QUARANTINE_SQL),
     "keyed_split": (exploration.keyed_split, ref.KEYED_SPLIT_SQL),
     "split_class_counts": (exploration.split_class_counts, ref.SPLIT_CLASS_COUNTS_SQL),
