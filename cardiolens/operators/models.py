@@ -35,7 +35,7 @@ def tree_memory_mb(spark: SparkSession | None = None) -> int:
 
     Every concurrently running task allocates this buffer, so it is a quarter of the
     heap share of one task slot (local mode: the driver heap over its cores; a cluster:
-    ``spark.executor.memory`` over ``spark.executor.cores``), between 16 and 256 MB. It
+    ``spark.executor.memory`` over ``spark.executor.cores``), between 16 MB and 1 GB. It
     only changes how many passes build a tree level, never the tree.
     """
     spark = spark or SparkSession.getActiveSession()
@@ -48,7 +48,7 @@ def tree_memory_mb(spark: SparkSession | None = None) -> int:
     else:
         heap_mb = _size_mb(spark.conf.get("spark.executor.memory", "1g"))
         slots = max(1, int(spark.conf.get("spark.executor.cores", "1")))
-    return int(max(16, min(256, heap_mb / slots / 4)))
+    return int(max(16, min(1024, heap_mb / slots / 4)))
 
 
 def _size_mb(text: str) -> float:

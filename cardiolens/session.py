@@ -88,18 +88,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename over it."""
+    """Write a small text file that appears whole: write a sibling, then rename it.
+
+    The target must not exist yet; nothing is ever overwritten or deleted.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not publish {path}")
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the files in ``folder`` starting with ``prefix`` (empty if it is absent)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)
+            if st.getPath().getName().startswith(prefix) and not st.getPath().getName().endswith(".tmp")]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

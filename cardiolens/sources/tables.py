@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.session import read_text, write_text
+from cardiolens.session import list_names, read_text, write_text
 
-POINTER_FILE = "_current_snapshot"
+POINTER_PREFIX = "_snapshot_pointer-"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,26 +21,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write a new snapshot of a table and switch readers to it atomically.
 
-    The rows go to a fresh ``snapshot-<id>`` folder; only after that write commits is the
-    pointer file replaced (write, then rename), so a reader sees either the previous or
-    the new snapshot, never a half-written one. Returns the snapshot folder.
+    The rows go to a fresh ``snapshot-<id>`` folder; only after that write commits is a
+    new pointer file published (written aside, then renamed into place). Pointer names
+    sort by creation time and readers follow the newest, so a reader sees either the
+    previous or the new snapshot, never a half-written one, and nothing is deleted.
     """
     spark = df.sparkSession
-    snapshot = f"{table_dir.rstrip('/')}/snapshot-{uuid.uuid4().hex[:16]}"
+    table_dir = table_dir.rstrip("/")
+    snapshot = f"{table_dir}/snapshot-{uuid.uuid4().hex[:16]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(snapshot)
-    write_text(spark, f"{table_dir.rstrip('/')}/{POINTER_FILE}", snapshot)
+    write_text(spark, f"{table_dir}/{POINTER_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}",
+               snapshot)
     return snapshot
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Read the current snapshot of a table written by :func:`write_snapshot`."""
-    pointer = read_text(spark, f"{table_dir.rstrip('/')}/{POINTER_FILE}")
-    if not pointer:
+    table_dir = table_dir.rstrip("/")
+    pointers = sorted(list_names(spark, table_dir, POINTER_PREFIX))
+    if not pointers:
         return None
-    return spark.read.parquet(pointer.strip())
+    return spark.read.parquet(read_text(spark, f"{table_dir}/{pointers[-1]}").strip())
 
 
 def latest_by_key(df: DataFrame, key, order: str) -> DataFrame:
