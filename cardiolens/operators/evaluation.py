@@ -185,3 +185,43 @@ def calibration(scored: DataFrame, score: str, positive: str, by: Sequence[str]
             .groupBy(*by, b.alias("bin"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg(s).alias("mean_score"),
                  F.avg(q(positive).cast("double")).alias("observed_rate")))
+
+
+def _one_metric(pred: DataFrame, name: str, label: str, prediction: str) -> DataFrame:
+    return weighted_metrics(pair_counts(pred, (), label, prediction)).select(name)
+
+
+def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Share of correct predictions, as a one-row DataFrame."""
+    return _one_metric(pred, "accuracy", label, prediction)
+
+
+def weighted_f1(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per-class F1 weighted by true-class share, as a one-row DataFrame."""
+    return _one_metric(pred, "f1", label, prediction)
+
+
+def weighted_precision(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per-class precision weighted by true-class share (never-predicted class: 0)."""
+    return _one_metric(pred, "precision", label, prediction)
+
+
+def weighted_recall(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per-class recall weighted by true-class share; always equals accuracy."""
+    return _one_metric(pred, "recall", label, prediction)
+
+
+def compare_models(preds_by_name: dict[str, DataFrame], label: str = "label",
+                   prediction: str = "prediction") -> DataFrame:
+    """Metrics side by side: ``model, accuracy, f1, precision, recall``.
+
+    The prediction tables are unioned with their model name and evaluated by one grouped
+    aggregate, instead of one pass per model and metric.
+    """
+    parts = [df.select(F.lit(name).alias("model"), q(label).alias("label"),
+                       q(prediction).alias("prediction")) for name, df in preds_by_name.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return weighted_metrics(pair_counts(union, ["model"])).select(
+        "model", "accuracy", "f1", "precision", "recall")

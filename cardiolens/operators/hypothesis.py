@@ -201,3 +201,8 @@ def _pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
             entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                     r.cast("double").alias("r")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Contingency table with zero cells: ``<row>, <col>, observed, expected``."""
+    return contingency(df, row, col).select(row, col, "observed", "expected")

@@ -51,3 +51,15 @@ def test_predicted_class_never_labelled(spark):
     assert per[5.0].support == 0 and per[5.0].recall is None and per[5.0].precision == 0.0
     w = evaluation.weighted_metrics(counts).first()
     assert w.n == 3 and abs(w.precision - (1.0 * 2 + 1.0 * 1) / 3) < 1e-12
+
+
+def test_named_metrics_and_comparison(spark):
+    a = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0), (1.0, 1.0)], "label double, prediction double")
+    b = spark.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "label double, prediction double")
+    assert abs(evaluation.accuracy(a).first()[0] - 2 / 3) < 1e-12
+    assert evaluation.weighted_recall(a).first()[0] == evaluation.accuracy(a).first()[0]
+    assert evaluation.weighted_precision(b).first()[0] == 1.0 and evaluation.weighted_f1(b).first()[0] == 1.0
+    rows = {r.model: r for r in evaluation.compare_models({"a": a, "b": b}).collect()}
+    assert rows["b"].accuracy == 1.0 and abs(rows["a"].accuracy - 2 / 3) < 1e-12
+    cells = hypothesis.crosstab(a, "label", "prediction").collect()
+    assert sum(c.observed for c in cells) == 3 and len(cells) == 4
