@@ -223,5 +223,5 @@ def compare_models(preds_by_name: dict[str, DataFrame], label: str = "label",
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return weighted_metrics(pair_counts(union, ["model"])).select(
+    return weighted_metrics(pair_counts(union, ["model"]), ["model"]).select(
         "model", "accuracy", "f1", "precision", "recall")
