@@ -93,3 +93,14 @@ def test_load_intake_twice_adds_nothing(spark, scratch):
     load_intake(df, store, quarantine)
     assert spark.read.parquet(store).count() == 3
     assert spark.read.parquet(quarantine).count() == 5
+
+
+def test_csv_ingest_reads_fixed_schema(spark, scratch):
+    from cardiolens.sources.jdbc import csv_ingest
+
+    # Made-up exam lines in the landed layout, with '?' for missing values.
+    path = f"{scratch}/exams.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("age,sex,ca\n63.0, 1,?\n41,0 ,2\n")
+    df = csv_ingest(spark, path, "age double, sex int, ca int")
+    assert [tuple(r) for r in df.orderBy("age").collect()] == [(41.0, 0, 2), (63.0, 1, None)]
