@@ -68,7 +68,10 @@ def summary_stats(df: DataFrame, cols: Sequence[str] | None = None,
     columns are described.
     """
     cols = list(cols or df.columns)
-    long = melt(df, cols)
+    # One NULL stub per column keeps a row for every column even on empty input;
+    # NULLs do not change any of the statistics.
+    stubs = df.sparkSession.createDataFrame([(c, None) for c in cols], "column_name string, value double")
+    long = melt(df, cols).unionByName(stubs)
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),

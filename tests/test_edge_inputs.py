@@ -63,3 +63,9 @@ def test_named_metrics_and_comparison(spark):
     assert rows["b"].accuracy == 1.0 and abs(rows["a"].accuracy - 2 / 3) < 1e-12
     cells = hypothesis.crosstab(a, "label", "prediction").collect()
     assert sum(c.observed for c in cells) == 3 and len(cells) == 4
+
+
+def test_summary_keeps_every_column_on_empty_input(spark):
+    empty = spark.createDataFrame([], "x double, y double")
+    rows = {r.column_name: (r.n, r.mean) for r in profiling.summary_stats(empty).collect()}
+    assert rows == {"x": (0, None), "y": (0, None)}
