@@ -46,16 +46,16 @@ def roots(replies: DataFrame) -> DataFrame:
     """First message and number of steps to it, for every (message_id, parent_id).
 
     Each round doubles the distance that a message looks back, so long threads take few rounds.
+    A message that has found its first one takes no part in later rounds.
     """
-    up = stored(replies.select("message_id", F.coalesce("parent_id", "message_id").alias("up"),
-                               F.col("parent_id").isNotNull().cast("long").alias("depth")), "replies")
-    while True:
-        further = up.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        moved = stored(up.join(further, "up").select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
-                                                     (F.col("more") > 0).alias("moving")), "replies")
-        up = moved.drop("moving")
-        if moved.filter("moving").isEmpty():
-            return up
+    moving = stored(replies.select("message_id", F.coalesce("parent_id", "message_id").alias("up"),
+                                   F.col("parent_id").isNotNull().cast("long").alias("depth")), "replies")
+    settled, moving = moving.filter("depth = 0"), moving.filter("depth > 0")
+    while not moving.isEmpty():
+        known = settled.union(moving).select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        moved = stored(moving.join(known, "up").select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "replies")
+        settled, moving = settled.union(moved.filter("more = 0").drop("more")), moved.filter("more > 0").drop("more")
+    return settled
 
 
 def conversations(messages: DataFrame) -> DataFrame:
