@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.groups import colliding_pairs, connected
+from cardiolens.llm.id_filter import with_ids
 from cardiolens.llm.shingles import Shingles, bucket, shingles, similarity
 from cardiolens.llm.storage import documents, stored
 from cardiolens.llm.sums import summed
@@ -120,8 +121,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .mapInArrow(sign, "doc_id long, h1 long, h2 long, bands array<long>"), "signed")
     texts = stored(signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "texts")
     pairs = stored(colliding_pairs(texts.select("id", F.explode("bands").alias("key"))), "pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    bodies = stored(docs.join(wanted, "doc_id"), "bodies")
+    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "wanted")
+    bodies = stored(with_ids(docs, wanted), "bodies")
     roots = connected(linked_pairs(pairs, bodies, SIMILAR, rarity))
     classes = stored(texts.join(roots, "id", "left").select("h1", "h2", F.coalesce("root", "id").alias("class_id")), "classes")
     copies = signed.join(classes, ["h1", "h2"]).select("doc_id", "class_id")

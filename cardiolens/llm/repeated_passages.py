@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens.llm.groups import colliding_pairs, connected
+from cardiolens.llm.id_filter import possible, with_ids
 from cardiolens.llm.near_duplicates import linked_pairs
 from cardiolens.llm.shingles import WORDS, shingles
 from cardiolens.llm.storage import documents, stored
@@ -98,9 +99,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     different = stored(signed.groupBy("key").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_doc"), F.any_value("bands").alias("bands")), "different")
     pairs = stored(colliding_pairs(different.select(F.col("key").alias("id"), F.explode("bands").alias("key"))), "pairs")
-    wanted = (pairs.select("a").union(pairs.select("b")).distinct().toDF("key").join(different, "key")
-              .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "key")).alias("wanted")))
-    roots = connected(linked_pairs(pairs, stored(_bodies(docs.join(wanted, "doc_id")), "bodies"), SIMILAR))
+    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("key").join(different, "key")
+              .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "key")).alias("wanted")), "wanted")
+    roots = connected(linked_pairs(pairs, stored(_bodies(with_ids(docs, wanted)), "bodies"), SIMILAR))
     member = different.join(roots.toDF("key", "root"), "key", "left").withColumn("class_id", F.coalesce("root", "key"))
     classes = stored(member.groupBy("class_id").agg(F.min("first").alias("first"), F.max("last_doc").alias("last_doc"))
                      .filter("last_doc > first.doc_id"), "classes")
@@ -131,7 +132,8 @@ def _bodies(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents, all columns kept, with every copy but the first cut from ``text``."""
-    cut = passages.filter("not kept").groupBy("doc_id").agg(F.collect_set("place").alias("__places"))
+    cut = stored(passages.filter("not kept").groupBy("doc_id").agg(F.collect_set("place").alias("__places")), "cuts")
+    maybe = possible(cut)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -151,7 +153,8 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, piece.schema.names[:-1])
 
-    return docs.join(cut, "doc_id", "left").select(*docs.columns, "__places").mapInArrow(remove, docs.schema)
+    changed = docs.filter(maybe).join(cut, "doc_id", "left").select(*docs.columns, "__places").mapInArrow(remove, docs.schema)
+    return docs.filter(~maybe).union(changed)
 
 
 def passage_copies(spark: SparkSession, folder: str) -> DataFrame:

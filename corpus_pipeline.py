@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.decontaminate import contaminated
+from cardiolens.llm.id_filter import without_ids
 from cardiolens.llm.line_crf import good_documents, train
 from cardiolens.llm.near_duplicates import near_duplicates
 from cardiolens.llm.repeated_passages import repeated_passages, without_copies
@@ -26,7 +27,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of similar documents the one with the least id stays."""
     copies = near_duplicates(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti")
+    return without_ids(docs, stored(copies, "copies"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
     leaks = contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti")
+    return without_ids(docs, stored(leaks, "leaks"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
