@@ -136,10 +136,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], pairwise: bool = Fals
     """Pearson r for every ordered pair: ``col_a, col_b, r``.
 
     By default over rows complete in all columns. Each row expands into one entry per
-    column carrying the row's value array, and one aggregate per column gathers n, sum,
-    min, max and its row of the Gram matrix: k groups of k + 4 fields, which stays inside
-    whole-stage codegen and is reduced map-side (one wide aggregate of k^2 fields would
-    not be). The k x k sums then give r; min and max recognise constant columns, whose r
+    column carrying the row's value array, and one aggregate per column gathers min, max
+    and its row of the covariance matrix: k groups of k + 2 fields, reduced map-side.
+    Covariances are updated around running means, so large values with a small spread
+    keep their precision. The k x k matrix then gives r; min and max recognise constant columns, whose r
     is NULL, never an error; r(a, a) is 1 otherwise. With ``pairwise``, each pair uses
     its own complete rows through ``regr_sxy``/``regr_sxx``/``regr_syy``.
     """
@@ -155,8 +155,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], pairwise: bool = Fals
     values = F.array(*x)
     long = complete.select(F.posexplode(values).alias("i", "xi"), values.alias("v"))
     gram = long.groupBy("i").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("xi").alias("s"), F.min("xi").alias("lo"),
-        F.max("xi").alias("hi"), *[F.sum(F.col("xi") * F.col("v")[j]).alias(f"p{j}") for j in range(k)])
+        F.min("xi").alias("lo"),
+        F.max("xi").alias("hi"), *[F.covar_pop("xi", F.col("v")[j]).alias(f"p{j}") for j in range(k)])
     rows = {r["i"]: r for r in gram.collect()}
     out = []
     for i, a in enumerate(cols):
@@ -173,10 +173,7 @@ def _pearson(rows: dict, i: int, j: int) -> float | None:
         return None
     if i == j:
         return 1.0
-    n = float(ri["n"])
-    cov = ri[f"p{j}"] - ri["s"] * rj["s"] / n
-    var_i = ri[f"p{i}"] - ri["s"] * ri["s"] / n
-    var_j = rj[f"p{j}"] - rj["s"] * rj["s"] / n
+    cov, var_i, var_j = ri[f"p{j}"], ri[f"p{i}"], rj[f"p{j}"]
     if var_i <= 0 or var_j <= 0:
         return None
     return max(-1.0, min(1.0, cov / math.sqrt(var_i * var_j)))

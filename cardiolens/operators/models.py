@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from cardiolens.operators.features import FeatureSpec, feature_stages, slot_names
 
 
+#: Split statistics that each tree-building task may hold. Forests depend on it where a
+#: level outgrows it, so it is the same on every machine.
+TREE_MEMORY_MB = 32
+
+
 def logistic_regression(max_iter: int = 100, family: str = "multinomial",
                         reg_param: float = 0.0, features: str = "features",
                         label: str = "label") -> LogisticRegression:
@@ -27,38 +32,7 @@ def decision_tree(max_depth: int = 6, seed: int = 42, features: str = "features"
                   label: str = "label") -> DecisionTreeClassifier:
     """One Gini tree; leaf class shares are its probabilities."""
     return DecisionTreeClassifier(featuresCol=features, labelCol=label, maxDepth=max_depth,
-                                  impurity="gini", seed=seed, maxMemoryInMB=tree_memory_mb())
-
-
-def tree_memory_mb(spark: SparkSession | None = None) -> int:
-    """Split-statistics memory per tree-building task that the executors can afford.
-
-    Every concurrently running task allocates this buffer, so it is a quarter of the
-    heap share of one task slot (local mode: the driver heap over its cores; a cluster:
-    ``spark.executor.memory`` over ``spark.executor.cores``), between 16 and 256 MB. It
-    only changes how many passes build a tree level, never the tree.
-    """
-    spark = spark or SparkSession.getActiveSession()
-    if spark is None:
-        return 256
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
-        slots = max(1, sc.defaultParallelism)
-    else:
-        heap_mb = _size_mb(spark.conf.get("spark.executor.memory", "1g"))
-        slots = max(1, int(spark.conf.get("spark.executor.cores", "1")))
-    return int(max(16, min(256, heap_mb / slots / 4)))
-
-
-def _size_mb(text: str) -> float:
-    text = text.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text and text[-1] == "b":
-        text = text[:-1]
-    if text and text[-1] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / (1024 * 1024)
+                                  impurity="gini", seed=seed, maxMemoryInMB=TREE_MEMORY_MB)
 
 
 def random_forest(num_trees: int = 100, max_depth: int = 8, seed: int = 42,
@@ -68,7 +42,7 @@ def random_forest(num_trees: int = 100, max_depth: int = 8, seed: int = 42,
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=num_trees,
                                   maxDepth=max_depth, impurity="gini", seed=seed,
                                   featureSubsetStrategy=subset, bootstrap=True,
-                                  maxMemoryInMB=tree_memory_mb())
+                                  maxMemoryInMB=TREE_MEMORY_MB)
 
 
 def train_pipeline(train: DataFrame, spec: FeatureSpec = FeatureSpec(),

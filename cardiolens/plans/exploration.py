@@ -16,7 +16,7 @@ from cardiolens.plans.cohort import (
     BOX_COLUMNS, CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MEASURE_COLUMNS, TARGET, clean_cohort,
     exams, latest_versions, load_numeric_cohort)
 from cardiolens.session import folder_tag, run_dir
-from cardiolens.sources.tables import write_snapshot
+from cardiolens.sources.tables import read_back, write_snapshot
 
 CLINICAL_WITH_TARGET = CLINICAL_COLUMNS + (TARGET,)
 
@@ -141,6 +141,7 @@ def export_cohort(exam_rows: DataFrame) -> DataFrame:
 
 def clean_cohort_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean cohort partitioned by exam year as a new atomic snapshot; read it back."""
-    snapshot = write_snapshot(export_cohort(exams(spark, folder)),
+    cohort = export_cohort(exams(spark, folder))
+    snapshot = write_snapshot(cohort,
                               run_dir(spark, "tables", f"clean_cohort_{folder_tag(folder)}"), partition_by=["exam_year"])
-    return spark.read.parquet(snapshot).select(*EXPORT_COLUMNS)
+    return read_back(cohort, snapshot).select(*EXPORT_COLUMNS)

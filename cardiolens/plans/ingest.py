@@ -28,7 +28,7 @@ def exam_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the stored exam versions into the curated latest-version table and read it."""
     curated = run_dir(spark, "tables", f"curated_exams_{folder_tag(folder)}")
     upsert_latest(exams(spark, folder), curated, KEY, VERSION)
-    return read_latest_table(spark, curated)
+    return read_latest_table(spark, curated, exams(spark, folder).schema)
 
 
 def read_exam_store(spark: SparkSession, url: str, table: str, properties: dict | None = None,

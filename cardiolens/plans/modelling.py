@@ -1,13 +1,18 @@
 """Model training, evaluation and scoring on the exam cohort.
 
 The cohort is split by a keyed hash of record_id (train below bucket 8000 of 10000).
-Feature stages are fitted on training rows only; the cohort with its split is written
-once per session to the run folder (cutting lineage, surviving lost executors), and the
-fitted models are shared by every job of the session instead of being refitted.
+Feature stages are fitted on training rows only. Within one job, the cohort with its split
+is written once to the run folder (cutting lineage, surviving lost executors) and fitted
+stages are shared; the next job reads the tables anew.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -15,6 +20,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiolens.functions.codes import canonical_code
 from cardiolens.operators import evaluation as ev
 from cardiolens.operators import models as mdl
 from cardiolens.operators.features import FeatureSpec, feature_stages, slot_names, vector_to_array
@@ -22,52 +28,73 @@ from cardiolens.operators.splitting import keyed_split
 from cardiolens.plans.cohort import (
     CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET,
     clean_cohort, exams)
-from cardiolens.session import folder_tag, path_exists, run_dir
-from cardiolens.sources.tables import read_table, write_snapshot
+from cardiolens.session import folder_tag, run_dir
+from cardiolens.sources.tables import read_back, read_table, write_snapshot
 
 SPEC = FeatureSpec(categorical=MODEL_CATEGORICAL, numeric=MODEL_NUMERIC, target=TARGET)
 MODEL_NAMES = ("LogisticRegression", "DecisionTree", "RandomForest")
 SEED = 42
 
-_STATE: dict[tuple[str, str], dict] = {}
+#: Partitions of the training rows. Bootstrap samples follow them, so a forest is the same
+#: on any number of cores; raise it with the data (``spark.cardiolens.trainingPartitions``).
+TRAINING_PARTITIONS = 16
+
+_job_state: ContextVar[dict | None] = ContextVar("job_state", default=None)
+
+
+def job(run: Callable) -> Callable:
+    """Share the cohort and fitted models within one call of ``run``, and forget them after it."""
 
+    @wraps(run)
+    def call(*args, **kwargs):
+        if _job_state.get() is not None:
+            return run(*args, **kwargs)
+        token = _job_state.set({})
+        try:
+            return run(*args, **kwargs)
+        finally:
+            _job_state.reset(token)
 
-def _state(spark: SparkSession, folder: str) -> dict:
-    return _STATE.setdefault((spark.sparkContext.applicationId, folder), {})
+    return call
+
+
+def _state(folder: str) -> dict:
+    state = _job_state.get()
+    return {} if state is None else state.setdefault(folder, {})
 
 
 def _tag(folder: str) -> str:
     return folder_tag(folder)
 
 
+@job
 def model_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort rows with canonical codes, measures, target, ``label``, ``bucket`` and ``split``."""
-    st = _state(spark, folder)
+    st = _state(folder)
     if "cohort_path" not in st:
         cohort = keyed_split(clean_cohort(exams(spark, folder)), KEY, seed=SEED).select(
             KEY, *CODE_COLUMNS, *MODEL_NUMERIC, TARGET,
             F.col(TARGET).cast("double").alias("label"), "bucket", "split")
         st["cohort_path"] = write_snapshot(
             cohort, run_dir(spark, "tables", f"model_cohort_{_tag(folder)}"))
-    df = spark.read.parquet(st["cohort_path"])
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # A small cohort is a single file; spread it so training uses every core.
-        df = df.repartition(cores, KEY)
-    return df
+    n = int(spark.conf.get("spark.cardiolens.trainingPartitions", str(TRAINING_PARTITIONS)))
+    return spark.read.parquet(st["cohort_path"]).repartition(n, KEY).sortWithinPartitions(KEY)
 
 
+@job
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
     return model_cohort(spark, folder).filter(F.col("split") == "train")
 
 
+@job
 def test_rows(spark: SparkSession, folder: str) -> DataFrame:
     return model_cohort(spark, folder).filter(F.col("split") == "test")
 
 
+@job
 def fitted_features(spark: SparkSession, folder: str) -> PipelineModel:
     """The feature stages fitted on training rows."""
-    st = _state(spark, folder)
+    st = _state(folder)
     if "features" not in st:
         st["features"] = Pipeline(stages=feature_stages(SPEC)).fit(train_rows(spark, folder))
     return st["features"]
@@ -83,9 +110,10 @@ def _classifier(name: str):
     raise ValueError(f"unknown model {name}")
 
 
+@job
 def fitted_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
     """Feature stages plus one fitted classifier, trained on the training split."""
-    st = _state(spark, folder)
+    st = _state(folder)
     key = f"model:{name}"
     if key not in st:
         feats = fitted_features(spark, folder)
@@ -95,26 +123,31 @@ def fitted_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
     return st[key]
 
 
+@job
 def _test_predictions(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scored = fitted_model(spark, folder, name).transform(test_rows(spark, folder))
     return vector_to_array(scored, "probability").select(KEY, "label", "prediction", "probability")
 
 
+@job
 def softmax_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Test predictions of unregularised multinomial logistic regression."""
     return _test_predictions(spark, folder, "LogisticRegression")
 
 
+@job
 def decision_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Test predictions of a depth-6 Gini tree."""
     return _test_predictions(spark, folder, "DecisionTree")
 
 
+@job
 def random_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Test predictions of a 100-tree, depth-8 forest."""
     return _test_predictions(spark, folder, "RandomForest")
 
 
+@job
 def _all_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
     parts = [_test_predictions(spark, folder, n).select(F.lit(n).alias("model"), "label", "prediction")
              for n in MODEL_NAMES]
@@ -124,30 +157,35 @@ def _all_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+@job
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy and weighted F1, precision and recall of the three classifiers."""
     counts = ev.pair_counts(_all_test_predictions(spark, folder), ["model"])
     return ev.weighted_metrics(counts, ["model"]).select("model", "accuracy", "f1", "precision", "recall")
 
 
+@job
 def trained_model_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out confusion matrices of the three classifiers, every cell included."""
     counts = ev.pair_counts(_all_test_predictions(spark, folder), ["model"])
     return ev.confusion_matrix(counts, ["model"])
 
 
+@job
 def forest_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Forest importance per feature-vector slot, zero slots omitted."""
     return mdl.feature_importances(spark, fitted_model(spark, folder, "RandomForest"), nonzero=True)
 
 
+@job
 def named_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Forest importances summed per source column."""
     return mdl.named_importances(spark, fitted_model(spark, folder, "RandomForest"), SPEC)
 
 
+@job
 def _raw_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    st = _state(spark, folder)
+    st = _state(folder)
     if "raw_ranking" not in st:
         cohort = model_cohort(spark, folder).withColumns(
             {c: F.col(c).cast("double") for c in CODE_COLUMNS})
@@ -156,27 +194,32 @@ def _raw_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return st["raw_ranking"]
 
 
+@job
 def raw_importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Importance and rank of all thirteen raw predictors, forest on the whole cohort."""
     return _raw_ranking(spark, folder)
 
 
+@job
 def top_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most important raw predictors, descending."""
     return mdl.top_k_features(_raw_ranking(spark, folder), 10)
 
 
+@job
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial logistic weights per class and slot, with intercepts (slot -1)."""
     return mdl.coefficient_rows(spark, fitted_model(spark, folder, "LogisticRegression"), SPEC)
 
 
+@job
 def feature_slot_names(spark: SparkSession, folder: str) -> DataFrame:
     """Source column and name of each slot of the final feature vector."""
     rows = slot_names(fitted_features(spark, folder), SPEC)
     return spark.createDataFrame(rows, "slot int, source_column string, name string")
 
 
+@job
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
     """Training counts and index of each code of cp, thal and slope, plus the unknown index."""
     from pyspark.sql import Window
@@ -193,6 +236,7 @@ def category_index(spark: SparkSession, folder: str) -> DataFrame:
     return seen.select("column_name", "code", "n", "index").unionByName(unknown)
 
 
+@job
 def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Index and indicator arrays of cp, thal and slope for every cohort exam."""
     out = fitted_features(spark, folder).transform(model_cohort(spark, folder))
@@ -202,12 +246,14 @@ def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
                       *[SPEC.ohe_col(c) for c in SPEC.categorical])
 
 
+@job
 def feature_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """The five measurements of each cohort exam as one ordered array."""
     return model_cohort(spark, folder).select(
         KEY, F.array(*[F.col(c) for c in SPEC.numeric]).alias("numeric_features"))
 
 
+@job
 def scaler_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Training mean and sample deviation of each numeric feature."""
     train = train_rows(spark, folder)
@@ -220,18 +266,21 @@ def scaler_parameters(spark: SparkSession, folder: str) -> DataFrame:
     return train.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+@job
 def standard_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """The five numeric features of every cohort exam z-scored with training parameters."""
     out = fitted_features(spark, folder).transform(model_cohort(spark, folder))
     return vector_to_array(out, "scaled_numeric_features").select(KEY, "scaled_numeric_features")
 
 
+@job
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort exam's final feature array and label."""
     out = fitted_features(spark, folder).transform(model_cohort(spark, folder))
     return vector_to_array(out, "features").select(KEY, "features", "label")
 
 
+@job
 def tree_depth_search(spark: SparkSession, folder: str, depths=(2, 4, 6, 8, 10, 12)) -> DataFrame:
     """Mean 3-fold accuracy of trees of each depth on the training split; the best is chosen.
 
@@ -252,6 +301,7 @@ def tree_depth_search(spark: SparkSession, folder: str, depths=(2, 4, 6, 8, 10,
                                  "max_depth int, mean_accuracy double, chosen boolean")
 
 
+@job
 def presence_classifier_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Binary logistic regression for disease presence: test size, exact ROC-AUC, accuracy."""
     def binary(df: DataFrame) -> DataFrame:
@@ -273,27 +323,25 @@ def presence_classifier_auc(spark: SparkSession, folder: str) -> DataFrame:
             .select("n_test", "auc", "accuracy"))
 
 
-def exam_model_path(spark: SparkSession, folder: str) -> str:
-    return run_dir(spark, "models", f"exam_model_{_tag(folder)}")
-
-
+@job
 def saved_exam_model(spark: SparkSession, folder: str) -> str:
-    """Fit (once) and save the exam model: feature stages and multinomial logistic regression."""
-    path = exam_model_path(spark, folder)
-    if not path_exists(spark, f"{path}/metadata"):
-        mdl.save_model(fitted_model(spark, folder, "LogisticRegression"), path, overwrite=True)
+    """Fit and save the exam model, feature stages and multinomial logistic regression.
+
+    Every save has a folder of its own, so it never replaces a model that is being read.
+    """
+    path = run_dir(spark, "models", f"exam_model_{_tag(folder)}_{uuid.uuid4().hex[:12]}")
+    mdl.save_model(fitted_model(spark, folder, "LogisticRegression"), path)
     return path
 
 
+@job
 def train_save_reload_score(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted exam model, reload it and score the test rows with the reloaded copy."""
-    path = exam_model_path(spark, folder)
-    mdl.save_model(fitted_model(spark, folder, "LogisticRegression"), path, overwrite=True)
-    reloaded = mdl.load_model(path)
-    scored = reloaded.transform(test_rows(spark, folder))
+    scored = mdl.load_model(saved_exam_model(spark, folder)).transform(test_rows(spark, folder))
     return vector_to_array(scored, "probability").select(KEY, "label", "prediction", "probability")
 
 
+@job
 def reloaded_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and weighted F1, precision and recall of the reloaded exam model on test rows."""
     counts = ev.pair_counts(train_save_reload_score(spark, folder))
@@ -316,29 +364,26 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
         F.when(complete, F.col("probability")).alias("probability"))
 
 
+@job
 def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score every distinct scoring request with the saved exam model and write the predictions."""
     model = mdl.load_model(saved_exam_model(spark, folder))
     requests = read_table(spark, folder, "scoring_requests").dropDuplicates(["request_id"])
     preds = score_requests(model, requests).drop("received_at")
     snapshot = write_snapshot(preds, run_dir(spark, "tables", f"predictions_{_tag(folder)}"))
-    return spark.read.parquet(snapshot)
+    return read_back(preds, snapshot)
 
 
+@job
 def unseen_category_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of distinct requests whose cp, thal or slope code was never seen in training."""
-    from cardiolens.functions.codes import canonical_code
-    from cardiolens.operators.sizing import bounded_collect
+    def codes(rows: DataFrame, code: Callable) -> DataFrame:
+        return rows.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), code(c).alias("code")) for c in SPEC.categorical])).alias("e")).select("e.*")
 
-    train = train_rows(spark, folder)
-    seen: dict[str, list[str]] = {}
-    for c in SPEC.categorical:
-        seen[c] = [r[0] for r in bounded_collect(train.select(c).distinct(), 10_000, f"{c} codes")]
+    seen = codes(train_rows(spark, folder), F.col).distinct().withColumn("seen", F.lit(True))
     requests = read_table(spark, folder, "scoring_requests").dropDuplicates(["request_id"])
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        (canonical_code(c).isNull() | ~canonical_code(c).isin(seen[c])).alias("unseen"))
-               for c in SPEC.categorical]
-    long = requests.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if("unseen").alias("unseen")).withColumn(
-        "unseen_share", F.col("unseen") / F.col("requests"))
+    counts = codes(requests, canonical_code).groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(seen, ["column_name", "code"], "left").groupBy("column_name")
+            .agg(F.sum("n").alias("requests"), F.sum(F.when(F.col("seen"), 0).otherwise(F.col("n"))).alias("unseen"))
+            .withColumn("unseen_share", F.col("unseen") / F.col("requests")))

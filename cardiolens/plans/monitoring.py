@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from cardiolens.functions.timeutil import utc_month
 from cardiolens.operators import evaluation as ev
-from cardiolens.operators.sizing import bounded_collect
 from cardiolens.plans.cohort import exams, latest_targets
 from cardiolens.session import folder_tag, run_dir
-from cardiolens.sources.tables import read_table, write_snapshot
+from cardiolens.sources.tables import read_back, read_table, write_snapshot
 
 MODEL = "model_name"
 CLASSES = 5
@@ -120,31 +119,16 @@ def current_predictions(log: DataFrame) -> DataFrame:
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often two models predict the same class for the same exam, per model pair.
 
-    Current predictions are pivoted to one row per record with a column per model (the
-    model list is a small, checked set), and every pair's shared and agreeing records
-    are summed in the same aggregate: no self-join of the log.
+    Each record's predictions become one array, whose pairs are formed within the row and
+    counted by pair: no self-join of the log.
     """
-    current = current_predictions(prediction_log(spark, folder))
-    models = sorted(r[0] for r in bounded_collect(
-        current.select(MODEL).distinct(), max_rows=200, what="model names"))
-    wide = current.groupBy("record_id").pivot(MODEL, models).agg(F.first("predicted"))
-    cols = {m: F.col(f"`{m}`") for m in models}
-    aggs, pairs = [], []
-    for i, a in enumerate(models):
-        for b in models[i + 1:]:
-            both = cols[a].isNotNull() & cols[b].isNotNull()
-            k = len(pairs)
-            aggs += [F.count_if(both).alias(f"s{k}"), F.count_if(both & (cols[a] == cols[b])).alias(f"a{k}")]
-            pairs.append((a, b))
-    if not pairs:
-        return spark.createDataFrame([], "model_a string, model_b string, shared bigint, "
-                                         "agree bigint, agreement double")
-    row = wide.agg(*aggs)
-    entries = [F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"),
-                        F.col(f"s{k}").alias("shared"), F.col(f"a{k}").alias("agree"))
-               for k, (a, b) in enumerate(pairs)]
-    return (row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-            .filter(F.col("shared") > 0)
+    predictions = F.array_sort(F.collect_list(F.struct(F.col(MODEL).alias("model"), "predicted")))
+    records = current_predictions(prediction_log(spark, folder)).groupBy("record_id").agg(predictions.alias("p"))
+    pairs = F.flatten(F.transform("p", lambda a, i: F.transform(
+        F.slice("p", i + 2, F.size("p")), lambda b: F.struct(
+            a["model"].alias("model_a"), b["model"].alias("model_b"), (a["predicted"] == b["predicted"]).alias("same")))))
+    return (records.select(F.explode(pairs).alias("e")).select("e.*").groupBy("model_a", "model_b")
+            .agg(F.count(F.lit(1)).alias("shared"), F.count_if("same").alias("agree"))
             .withColumn("agreement", F.col("agree") / F.col("shared")))
 
 
@@ -157,7 +141,7 @@ def prediction_log_validation(spark: SparkSession, folder: str) -> DataFrame:
     checked = validate_predictions(prediction_log(spark, folder), keep_row=True)
     snapshot = write_snapshot(checked, run_dir(spark, "tables", f"prediction_log_validation_{folder_tag(folder)}"),
                               partition_by=["status"])
-    return spark.read.parquet(snapshot).select("pred_id", "status", "reason")
+    return read_back(checked, snapshot).select("pred_id", "status", "reason")
 
 
 def validate_predictions(log: DataFrame, keep_row: bool = False) -> DataFrame:

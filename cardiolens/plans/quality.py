@@ -12,7 +12,7 @@ from cardiolens.plans.cohort import (
     CLINICAL_COLUMNS, CODE_COLUMNS, COHORT_COLUMNS, KEY, MEASURE_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC,
     TARGET, VERSION, code_domains, cohort_filter, exams, latest_versions, with_canonical_codes)
 from cardiolens.session import folder_tag, run_dir
-from cardiolens.sources.tables import read_table, write_snapshot
+from cardiolens.sources.tables import read_back, read_table, write_snapshot
 
 CLINICAL_WITH_TARGET = CLINICAL_COLUMNS + (TARGET,)
 
@@ -169,7 +169,7 @@ def _write_checked(spark: SparkSession, df: DataFrame, name: str, folder: str) -
     """Write checked rows once, split by status; the quarantined part is the quarantine table."""
     table = run_dir(spark, "tables", f"{name}_{folder_tag(folder)}")
     snapshot = write_snapshot(df, table, partition_by=["status"])
-    return spark.read.parquet(snapshot)
+    return read_back(df, snapshot)
 
 
 def exam_validation(exam_rows: DataFrame, domains) -> DataFrame:

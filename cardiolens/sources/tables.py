@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardiolens.session import list_names, read_text, write_text
 
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """Read what was written from ``df``, also when it had no rows and left no data file."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write a new snapshot of a table and switch readers to it atomically.
 
@@ -114,9 +120,10 @@ def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
     delete_own(spark, staging)
 
 
-def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_latest_table(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
     """Read a table written by :func:`upsert_latest`, without its bucket column."""
-    return spark.read.parquet(table_dir).drop("_bucket")
+    reader = spark.read.schema(StructType([*schema, StructField("_bucket", IntegerType())])) if schema else spark.read
+    return reader.parquet(table_dir).drop("_bucket")
 
 
 def append_new_keys(df: DataFrame, table_dir: str, keys: list[str], unique: bool = False) -> None:

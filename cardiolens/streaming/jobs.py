@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from cardiolens.functions.timeutil import utc_date
+from cardiolens.session import is_folder
 from cardiolens.sources.intake import load_intake
 from cardiolens.sources.tables import upsert_latest, write_snapshot
 
@@ -18,11 +19,13 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, name: str
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files landing in ``folder``; ``name`` picks one table file.
 
-    With ``name``, only ``<name>.parquet`` is read (a table kept as a single file is one
-    micro-batch); without it every file landing in the folder is a new arrival.
+    With ``name``, only the table ``<name>.parquet`` is read, a folder of part files or a
+    single file; without it every file landing in the folder is a new arrival.
     """
     reader = spark.readStream.schema(schema)
-    if name:
+    if name and is_folder(spark, f"{folder}/{name}.parquet"):
+        folder = f"{folder}/{name}.parquet"
+    elif name:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
