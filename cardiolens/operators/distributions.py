@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiolens.operators.evaluation import counts_below
 from cardiolens.operators.profiling import melt
 from cardiolens.operators.sizing import bounded_broadcast
 
@@ -99,19 +100,33 @@ def quartiles(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
 def _quartiles_with_counts(df: DataFrame, cols: Sequence[str], by: str):
     """Exact, linearly interpolated quartiles per measure and class, and the value counts.
 
-    Values are first reduced to (value, count) pairs per group, then ``percentile`` with
-    frequencies interpolates like pandas: the memory held per group is its number of
-    distinct values, not its rows.
+    Values are first reduced to (value, count) pairs per group. A distributed prefix sum
+    gives each value its ranks, and the two values around each quartile's rank are picked
+    by a plain aggregate, so no task holds the values of a group.
     """
     long = melt(df.filter(F.col(by).isNotNull()), cols, keep=[by]).filter(
         F.col("value").isNotNull() & ~F.isnan("value"))
-    counts = long.groupBy("column_name", by, "value").agg(F.count(F.lit(1)).alias("c"))
-    qs = counts.groupBy("column_name", by).agg(
-        F.sum("c").alias("n"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                     F.col("c")).alias("_q"))
-    return qs.select("column_name", by, "n", F.col("_q")[0].alias("q1"),
-                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")), counts
+    counts = counts_below(long.groupBy("column_name", by, "value").agg(F.count(F.lit(1)).alias("c")),
+                          ["column_name", by], "value", ["c"])
+    sizes = bounded_broadcast(counts.groupBy("column_name", by).agg(F.sum("c").alias("n")))
+
+    def value_at(rank):
+        holds = (F.col("c_below") <= rank) & (rank < F.col("c_below") + F.col("c"))
+        return F.max(F.when(holds, F.col("value")))
+
+    names = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    around = []
+    for name, share in names.items():
+        rank = (F.col("n") - 1) * share
+        around += [value_at(F.floor(rank)).alias(f"_{name}_low"), value_at(F.ceil(rank)).alias(f"_{name}_high")]
+    found = counts.join(sizes, ["column_name", by]).groupBy("column_name", by, "n").agg(*around)
+
+    def between(name, share):
+        rank = (F.col("n") - 1) * share
+        low, high, rest = F.col(f"_{name}_low"), F.col(f"_{name}_high"), rank - F.floor(rank)
+        return F.when(rest == 0, low).otherwise((1 - rest) * low + rest * high).alias(name)
+
+    return found.select("column_name", by, "n", *[between(*x) for x in names.items()]), counts
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: str, whis: float = 1.5) -> DataFrame:

@@ -83,9 +83,24 @@ def clean_cohort(exam_rows: DataFrame) -> DataFrame:
 
 
 def numeric_cohort(exam_rows: DataFrame) -> DataFrame:
-    """The cohort with codes read as doubles."""
-    return current_cohort_rows(exam_rows).withColumns(
-        {c: F.trim(F.col(c)).try_cast("double") for c in CODE_COLUMNS})
+    """The cohort with codes read as doubles.
+
+    Codes become doubles before the latest version is picked: aggregates of fixed-width
+    values run as hash aggregates, without sorting all rows, and columns that a job does
+    not use drop out of the plan.
+    """
+    def code(name: str) -> F.Column:
+        text = F.trim(F.col(name))
+        return F.when(is_decimal(text), text.try_cast("double")).alias(name)
+
+    rows = exam_rows.select(*[code(c) if c in CODE_COLUMNS else F.col(c) for c in COHORT_COLUMNS])
+    latest = rows.groupBy(KEY).agg(*[F.max_by(c, VERSION).alias(c) for c in COHORT_COLUMNS if c != KEY])
+    complete = F.col(TARGET).isNotNull()
+    for c in CODE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    for c in MEASURE_COLUMNS:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
+    return latest.filter(complete)
 
 
 def load_numeric_cohort(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolens.plans.cohort import KEY, VERSION, exams
-from cardiolens.session import folder_tag, run_dir
+from cardiolens.session import folder_tag, output_dir
 from cardiolens.sources import intake
 from cardiolens.sources.jdbc import jdbc_scan
 from cardiolens.sources.intake import load_intake
@@ -13,10 +13,10 @@ from cardiolens.sources.tables import read_latest_table, read_table, upsert_late
 
 def exam_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed CSV lines into the exam store table and return the stored rows."""
-    store = run_dir(spark, "tables", f"exam_store_{folder_tag(folder)}")
-    quarantine = run_dir(spark, "tables", f"exam_store_quarantine_{folder_tag(folder)}")
+    store = output_dir(spark, "tables", f"exam_store_{folder_tag(folder)}")
+    quarantine = output_dir(spark, "tables", f"exam_store_quarantine_{folder_tag(folder)}")
     load_intake(read_table(spark, folder, "intake_lines"), store, quarantine)
-    return spark.read.parquet(store).select(*intake.ACCEPTED_COLUMNS)
+    return spark.read.schema(intake.ACCEPTED_SCHEMA).parquet(store)
 
 
 def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,9 +26,9 @@ def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def exam_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the stored exam versions into the curated latest-version table and read it."""
-    curated = run_dir(spark, "tables", f"curated_exams_{folder_tag(folder)}")
+    curated = output_dir(spark, "tables", f"curated_exams_{folder_tag(folder)}")
     upsert_latest(exams(spark, folder), curated, KEY, VERSION)
-    return read_latest_table(spark, curated, exams(spark, folder).schema)
+    return read_latest_table(spark, curated, KEY, VERSION, exams(spark, folder).schema)
 
 
 def read_exam_store(spark: SparkSession, url: str, table: str, properties: dict | None = None,

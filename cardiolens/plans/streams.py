@@ -1,6 +1,6 @@
 """Streaming jobs run over the table files until every landed row is processed.
 
-Each job streams its table, writes to a sink in the session's run folder with its own
+Each job streams its table, writes to a sink in the output folder with its own
 checkpoint, stops when the input is drained (``availableNow``), and returns the sink's
 content. Running it again resumes from the checkpoint and adds nothing.
 """
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.operators import models as mdl
+from cardiolens.plans.cohort import KEY, VERSION, exams
 from cardiolens.plans.modelling import _tag, saved_exam_model, score_requests
-from cardiolens.session import run_dir
+from cardiolens.session import output_dir
 from cardiolens.sources import intake
 from cardiolens.sources.tables import read_latest_table, read_snapshot, read_table
 from cardiolens.streaming import jobs
@@ -25,7 +26,7 @@ def _source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _dirs(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
     tag = _tag(folder)
-    return run_dir(spark, "streams", f"{job}_{tag}", "sink"), run_dir(spark, "streams", f"{job}_{tag}", "checkpoint")
+    return output_dir(spark, "streams", f"{job}_{tag}", "sink"), output_dir(spark, "streams", f"{job}_{tag}", "checkpoint")
 
 
 def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the curated latest-version exam table current from the streamed store rows."""
     sink, ckpt = _dirs(spark, folder, "curated")
     jobs.stream_curated_upsert(_source(spark, folder, "heart_exams"), sink, ckpt)
-    return read_latest_table(spark, sink)
+    return read_latest_table(spark, sink, KEY, VERSION, exams(spark, folder).schema)
 
 
 def stream_null_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,4 +63,4 @@ def stream_site_daily_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct streamed requests per clinic and day."""
     sink, ckpt = _dirs(spark, folder, "site_daily")
     jobs.stream_site_daily_requests(_source(spark, folder, "scoring_requests"), sink, ckpt)
-    return read_latest_table(spark, sink).select("site_id", "day", F.col("requests").cast("bigint"))
+    return read_latest_table(spark, sink, ["site_id", "day"], "_epoch").select("site_id", "day", F.col("requests").cast("bigint"))

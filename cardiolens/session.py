@@ -67,6 +67,16 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return _join(_RUN_DIRS[key], *parts)
 
 
+def output_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for tables and stream checkpoints that later sessions go on with.
+
+    It lies under the setting ``spark.cardiolens.output.dir``, a folder that all machines
+    share. Where that is unset, outputs last for this session's run only.
+    """
+    root = spark.conf.get("spark.cardiolens.output.dir", None)
+    return _join(root, *parts) if root else run_dir(spark, *parts)
+
+
 def folder_tag(folder: str) -> str:
     """A short stable tag of an input folder, so outputs of different inputs never mix."""
     import hashlib

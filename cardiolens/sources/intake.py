@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.functions.codes import DECIMAL_PATTERN
-from cardiolens.sources.tables import append_new_keys, delete_own, has_data
+from cardiolens.sources.tables import append_new_keys, delete_own, read_back
 
 # The landed file layout: field name and whether it holds an integer code.
 INTAKE_FIELDS = (
@@ -27,6 +27,10 @@ INTAKE_FIELDS = (
 ACCEPTED_COLUMNS = ("file_name", "line_no", "age", "sex", "cp", "trestbps", "chol", "fbs",
                     "restecg", "thalach", "exang", "oldpeak", "slope", "ca", "thal", "target")
 
+ACCEPTED_SCHEMA = ("file_name string, line_no int, "
+                   + ", ".join(f"{'target' if name == 'num' else name} {'int' if integral else 'double'}"
+                               for name, integral in INTAKE_FIELDS))
+
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
@@ -135,11 +139,9 @@ def load_intake(lines: DataFrame, store_dir: str, quarantine_dir: str) -> None:
     """
     spark = lines.sparkSession
     staging = f"{store_dir.rstrip('/')}_parsed/{uuid.uuid4().hex[:16]}"
-    classify_lines(lines).write.partitionBy("kind").parquet(staging)
-    if not has_data(spark, staging):
-        delete_own(spark, staging)
-        return
-    parsed = spark.read.parquet(staging)
+    classified = classify_lines(lines)
+    classified.write.partitionBy("kind").parquet(staging)
+    parsed = read_back(classified, staging)
     append_new_keys(accepted_rows(parsed), store_dir, LINE_KEY, unique=True)
     append_new_keys(rejected_rows(parsed), quarantine_dir, LINE_KEY, unique=True)
     delete_own(spark, staging)

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cardiolens.session import list_names, read_text, write_text
 
@@ -32,25 +32,34 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     sort by creation time and readers follow the newest, so a reader sees either the
     previous or the new snapshot, never a half-written one, and nothing is deleted.
     """
-    spark = df.sparkSession
-    table_dir = table_dir.rstrip("/")
-    snapshot = f"{table_dir}/snapshot-{uuid.uuid4().hex[:16]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(snapshot)
-    write_text(spark, f"{table_dir}/{POINTER_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}",
-               snapshot)
+    snapshot = _write_part(df, table_dir, partition_by)
+    _publish(df.sparkSession, table_dir, [snapshot])
     return snapshot
 
 
-def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Read the current snapshot of a table written by :func:`write_snapshot`."""
+def _write_part(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+    part = f"{table_dir.rstrip('/')}/snapshot-{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(part)
+    return part
+
+
+def _publish(spark: SparkSession, table_dir: str, parts: list[str]) -> None:
+    """Make these folders the content of the table, in one step."""
+    name = f"{POINTER_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_text(spark, f"{table_dir.rstrip('/')}/{name}", "\n".join(parts))
+
+
+def _parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders that the newest pointer names."""
     table_dir = table_dir.rstrip("/")
     pointers = sorted(list_names(spark, table_dir, POINTER_PREFIX))
-    if not pointers:
-        return None
-    return spark.read.parquet(read_text(spark, f"{table_dir}/{pointers[-1]}").strip())
+    return read_text(spark, f"{table_dir}/{pointers[-1]}").split("\n") if pointers else []
+
+
+def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Read the current snapshot of a table written by :func:`write_snapshot`."""
+    parts = _parts(spark, table_dir)
+    return spark.read.parquet(*parts) if parts else None
 
 
 def latest_by_key(df: DataFrame, key, order: str) -> DataFrame:
@@ -69,61 +78,34 @@ def latest_by_key(df: DataFrame, key, order: str) -> DataFrame:
             .select([F.col("_latest").getField(c).alias(c) for c in cols]))
 
 
-BUCKET_FILE = "_bucket_count"
+def upsert_latest(df: DataFrame, table_dir: str, key, order: str, compact_after: int = 32) -> None:
+    """Merge rows into a table that shows exactly the latest version of each key.
 
+    A merge only adds the latest of the new rows, as a folder of its own, so its cost
+    follows the batch and not the table; :func:`read_latest_table` picks the latest version
+    over all folders. Once there are ``compact_after`` of them, they are rewritten as one.
+    Each change becomes visible by a new pointer file and nothing is replaced or deleted:
+    a merge that stops half-way leaves the table as it was. An older version never hides a
+    newer one, and applying the same rows again changes nothing, so a retried batch is
+    harmless. One writer at a time may merge into a table.
+    """
+    spark = df.sparkSession
+    parts = [*_parts(spark, table_dir), _write_part(latest_by_key(df, key, order), table_dir)]
+    _publish(spark, table_dir, parts)
+    if len(parts) >= compact_after:
+        write_snapshot(read_latest_table(spark, table_dir, key, order, df.schema), table_dir)
 
-def _table_buckets(spark: SparkSession, table_dir: str, requested: int | None) -> int:
-    """The hash-bucket count of a keyed table, fixed when the table is created.
 
-    An existing table keeps its count (a key must always land in the same bucket); a new
-    one takes ``requested`` or the session's shuffle partition count, which is sized to
-    the data, and records it beside the data.
-    """
-    recorded = read_text(spark, f"{table_dir}/{BUCKET_FILE}")
-    if recorded:
-        return int(recorded.strip())
-    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    write_text(spark, f"{table_dir}/{BUCKET_FILE}", str(buckets))
-    return buckets
-
-
-def upsert_latest(df: DataFrame, table_dir: str, key, order: str,
-                  buckets: int | None = None) -> None:
-    """Merge rows into a table that holds exactly the latest version of each key.
-
-    The table is stored in hash buckets of the key. A merge reads only the buckets the
-    new rows touch, keeps the greatest ``order`` per key over old and new rows, stages
-    the result with one writer per bucket (so files grow with buckets, not with tasks
-    times buckets) and swaps just those buckets in with a dynamic partition overwrite.
-    An older version never replaces a newer one, and applying the same rows again
-    changes nothing, so a retried batch is harmless.
+def read_latest_table(spark: SparkSession, table_dir: str, key, order: str,
+                      schema: StructType | str | None = None) -> DataFrame:
+    """The latest version of each key of a table written by :func:`upsert_latest`.
+
+    ``schema`` is needed only where the table may hold no rows at all.
     """
-    spark = df.sparkSession
-    table_dir = table_dir.rstrip("/")
-    n_buckets = _table_buckets(spark, table_dir, buckets)
-    keys = [key] if isinstance(key, str) else list(key)
-    incoming = latest_by_key(df, keys, order).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int"))
-    if has_data(spark, table_dir):
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        current = spark.read.parquet(table_dir).filter(F.col("_bucket").isin(touched))
-        merged = latest_by_key(current.unionByName(incoming), keys, order)
-    else:
-        merged = incoming
-    staging = f"{table_dir}_staging/{uuid.uuid4().hex[:16]}"
-    (merged.repartition(n_buckets, "_bucket").write.mode("errorifexists")
-     .partitionBy("_bucket").parquet(staging))
-    if has_data(spark, staging):
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(table_dir))
-    delete_own(spark, staging)
-
-
-def read_latest_table(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
-    """Read a table written by :func:`upsert_latest`, without its bucket column."""
-    reader = spark.read.schema(StructType([*schema, StructField("_bucket", IntegerType())])) if schema else spark.read
-    return reader.parquet(table_dir).drop("_bucket")
+    parts = _parts(spark, table_dir)
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = reader.parquet(*parts)
+    return rows if len(parts) == 1 else latest_by_key(rows, key, order)
 
 
 def append_new_keys(df: DataFrame, table_dir: str, keys: list[str], unique: bool = False) -> None:

@@ -128,7 +128,7 @@ def stream_site_daily_requests(requests: DataFrame, table_dir: str, checkpoint:
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         upsert_latest(batch.withColumn("_epoch", F.lit(epoch_id)), table_dir,
-                      ["site_id", "day"], "_epoch", buckets=8)
+                      ["site_id", "day"], "_epoch")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -37,7 +37,7 @@ def test_curated_upsert_stream_restarts(spark, small_dir, scratch):
     jobs.stream_curated_upsert(_stream(spark, landing, exams.schema), table, ckpt)
     _land(second, landing, 2, "loaded_at")
     jobs.stream_curated_upsert(_stream(spark, landing, exams.schema), table, ckpt)
-    got = read_latest_table(spark, table)
+    got = read_latest_table(spark, table, "record_id", "loaded_at")
     want = latest_versions(exams)
     assert got.count() == want.count() == want.select("record_id").distinct().count()
     assert got.select("record_id", "loaded_at").exceptAll(want.select("record_id", "loaded_at")).count() == 0
@@ -97,7 +97,7 @@ def test_site_daily_stream_drops_copies_keeps_late(spark, small_dir, scratch):
     jobs.stream_site_daily_requests(_stream(spark, landing, requests.schema), table, ckpt)
     _land(requests.sample(0.3, seed=4), landing, 1, "received_at", descending=False)
     jobs.stream_site_daily_requests(_stream(spark, landing, requests.schema), table, ckpt)
-    got = {(r.site_id, r.day): r.requests for r in read_latest_table(spark, table).collect()}
+    got = {(r.site_id, r.day): r.requests for r in read_latest_table(spark, table, ["site_id", "day"], "_epoch").collect()}
     from cardiolens.functions.timeutil import utc_date
 
     want = {(r.site_id, r.day): r.n for r in requests.dropDuplicates(["request_id"]).groupBy(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardiolens.plans.ingest import load_intake
@@ -29,12 +30,40 @@ def test_upsert_any_order_and_replay(spark, scratch):
         table = f"{scratch}/curated{i}"
         batches = [rows[0:2], rows[2:4], rows[4:6]]
         for b in order:
-            upsert_latest(_versions(spark, batches[b]), table, "record_id", "loaded_at", buckets=4)
-        upsert_latest(_versions(spark, batches[order[0]]), table, "record_id", "loaded_at", buckets=4)
-        got = {(r.record_id, r.chol if r.chol == r.chol else "nan") for r in read_latest_table(spark, table).collect()}
+            upsert_latest(_versions(spark, batches[b]), table, "record_id", "loaded_at")
+        upsert_latest(_versions(spark, batches[order[0]]), table, "record_id", "loaded_at")
+        got = {(r.record_id, r.chol if r.chol == r.chol else "nan") for r in read_latest_table(spark, table, "record_id", "loaded_at").collect()}
         assert got == want
 
 
+def test_interrupted_upsert_loses_nothing(spark, scratch, monkeypatch):
+    from cardiolens.sources import tables
+
+    table, first, second = f"{scratch}/curated", [(1, T0, 200.0), (2, T0, 180.0)], [(2, T0 + dt.timedelta(days=1), 190.0)]
+
+    def content():
+        return {(r.record_id, r.chol) for r in read_latest_table(spark, table, "record_id", "loaded_at").collect()}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    upsert_latest(_versions(spark, first), table, "record_id", "loaded_at")
+    for step in ("_write_part", "_publish", "write_snapshot"):
+        with monkeypatch.context() as patched:
+            patched.setattr(tables, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                upsert_latest(_versions(spark, second), table, "record_id", "loaded_at", compact_after=2)
+        assert content() in ({(1, 200.0), (2, 180.0)}, {(1, 200.0), (2, 190.0)})
+    upsert_latest(_versions(spark, second), table, "record_id", "loaded_at", compact_after=2)
+    assert content() == {(1, 200.0), (2, 190.0)}
+    assert len(tables._parts(spark, table)) == 1
+
+
+def test_load_of_no_lines(spark, scratch):
+    load_intake(spark.createDataFrame([], "file_name string, line_no int, line string"), f"{scratch}/store", f"{scratch}/bad")
+    assert spark.read.schema(intake.ACCEPTED_SCHEMA).parquet(f"{scratch}/store").count() == 0
+
+
 def test_snapshot_pointer_switches(spark, scratch):
     table = f"{scratch}/snap"
     assert read_snapshot(spark, table) is None
