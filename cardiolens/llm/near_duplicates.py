@@ -20,7 +20,7 @@ from cardiolens.llm.id_filter import with_ids
 from cardiolens.llm.shingles import Shingles, bucket, shingles, similarity
 from cardiolens.llm.storage import documents, stored
 from cardiolens.llm.sums import summed
-from cardiolens.llm.words import mix, pieces
+from cardiolens.llm.words import PIECE_BYTES, mix, pieces
 
 SIMILAR = 0.8
 BANDS, ROWS = 8, 3
@@ -88,7 +88,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, least: float, rarity: np.nd
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(iter([batch]), "text_a", 2 << 20):
+            for piece in pieces(iter([batch]), "text_a", PIECE_BYTES // 2):
                 good = similarity(piece.column(2), piece.column(3), shared.value) >= least
                 yield piece.select(["a", "b"]).filter(pa.array(good))
 

@@ -141,7 +141,7 @@ def write_token_codes(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode (doc_id, text) with a tokenizer file of the tokenizers library and write the codes.
 
     Documents are dealt out in ranges of doc_id and sorted, so files, rows and ids follow
-    ascending doc_id. Each row holds the codes of about 4 MB of text, or of one longer
+    ascending doc_id. Each row holds the codes of about 1 MB of text, or of one longer
     document. A null text counts as empty and yields the end id only.
     """
     with open(tokenizer_file, encoding="utf-8") as f:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
 
 _IS_WORD = np.ones(256, bool)
