@@ -173,7 +173,8 @@ def _pearson(rows: dict, i: int, j: int) -> float | None:
         return None
     if i == j:
         return 1.0
-    cov, var_i, var_j = ri[f"p{j}"], ri[f"p{i}"], rj[f"p{j}"]
+    # Both orders of a pair read the same cell, so r is exactly symmetric.
+    cov, var_i, var_j = rows[min(i, j)][f"p{max(i, j)}"], ri[f"p{i}"], rj[f"p{j}"]
     if var_i <= 0 or var_j <= 0:
         return None
     return max(-1.0, min(1.0, cov / math.sqrt(var_i * var_j)))
