@@ -1,42 +1,36 @@
 """Keep texts out of shuffles that would not find a partner.
 
-A hashed bit set of the wanted ids, 2 MB whatever their number, goes to every task. Rows that
-it rules out never enter the join; the join itself still decides about all others.
+A hashed bit set of the wanted ids, at most 262,144 rows whatever their number, is broadcast.
+Rows that it rules out never enter the join; the join itself still decides about all others.
+Only SQL functions are used, so no stage needs Python workers for it.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 24
 
 
-def possible(ids: DataFrame) -> Column:
-    """Whether ``doc_id`` may be among the ids (doc_id). False is certain."""
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among the ids (doc_id), and those that surely are not."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
-    words = (ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas())
-    bits = np.zeros(BITS // 64, np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = ids.sparkSession.sparkContext.broadcast(bits)
-
-    @F.pandas_udf("boolean")
-    def among(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy(np.int64)
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return among(slot)
+    bit = F.expr("shiftleft(1L, cast(__slot % 64 as int))")
+    words = (ids.select(slot.alias("__slot")).groupBy(F.shiftright("__slot", 6).alias("__word"))
+             .agg(F.bit_or(bit).alias("__bits")))
+    marked = (docs.withColumn("__slot", slot).withColumn("__word", F.shiftright("__slot", 6))
+              .join(F.broadcast(words), "__word", "left"))
+    maybe = F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.filter(maybe).select(docs.columns), marked.filter(~maybe).select(docs.columns)
 
 
 def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Inner join of the documents with rows that carry a doc_id."""
-    return docs.filter(possible(wanted)).join(wanted, "doc_id")
+    return split_by_ids(docs, wanted)[0].join(wanted, "doc_id")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among the ids."""
-    maybe = possible(ids)
-    return docs.filter(~maybe).union(docs.filter(maybe).join(ids, "doc_id", "left_anti"))
+    maybe, others = split_by_ids(docs, ids)
+    return others.union(maybe.join(ids, "doc_id", "left_anti").select(docs.columns))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens.llm.groups import colliding_pairs, connected
-from cardiolens.llm.id_filter import possible, with_ids
+from cardiolens.llm.id_filter import split_by_ids, with_ids
 from cardiolens.llm.near_duplicates import linked_pairs
 from cardiolens.llm.shingles import WORDS, shingles
 from cardiolens.llm.storage import documents, stored
@@ -133,7 +133,7 @@ def _bodies(docs: DataFrame) -> DataFrame:
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents, all columns kept, with every copy but the first cut from ``text``."""
     cut = stored(passages.filter("not kept").groupBy("doc_id").agg(F.collect_set("place").alias("__places")), "cuts")
-    maybe = possible(cut)
+    maybe, others = split_by_ids(docs, cut)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -153,8 +153,8 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, piece.schema.names[:-1])
 
-    changed = docs.filter(maybe).join(cut, "doc_id", "left").select(*docs.columns, "__places").mapInArrow(remove, docs.schema)
-    return docs.filter(~maybe).union(changed)
+    changed = maybe.join(cut, "doc_id", "left").select(*docs.columns, "__places").mapInArrow(remove, docs.schema)
+    return others.union(changed)
 
 
 def passage_copies(spark: SparkSession, folder: str) -> DataFrame:
