@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.spans import ranges
-from cardiolens.llm.storage import documents
+from cardiolens.llm.storage import documents, map_batches
 from cardiolens.llm.words import PLAIN, Words, ngrams, pieces, split_words
 from cardiolens.sources.tables import read_table
 
@@ -142,7 +142,7 @@ def _search(docs: DataFrame, spark: SparkSession, ids: list[int], items: Items)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"seed": some, "n": total[some]})
 
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select("text").transform(map_batches, count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
     often = np.zeros(len(np.unique(items.seeds)), np.int64)
     often[counts["seed"].to_numpy(np.int64)] = counts["n"]
     often = often[np.unique(items.seeds, return_inverse=True)[1]]
@@ -160,7 +160,7 @@ def _search(docs: DataFrame, spark: SparkSession, ids: list[int], items: Items)
                     "doc_id": piece.column(0).take(pa.array(found["text"])), "item_id": item_ids[found["item"]],
                     **{name: found[name] for name in ("score", "first_word", "last_word")}})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(map_batches,
         search, "doc_id long, item_id long, score double, first_word long, last_word long")
 
 

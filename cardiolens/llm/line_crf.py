@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm.storage import documents
+from cardiolens.llm.storage import documents, map_batches
 from cardiolens.llm.words import pieces, split_lines, split_words
 from cardiolens.sources.tables import read_table
 
@@ -161,7 +161,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Field:
                 "good": piece.column(1)})
 
     sample = (docs.join(chosen, "doc_id").select("text", (F.col("quality") == 1).alias("good"))
-              .mapInArrow(features, "rows binary, good boolean").toPandas())
+              .transform(map_batches, features, "rows binary, good boolean").toPandas())
     if sample.empty:
         return Field(np.eye(1, 3 * N_FEATURES)[0], np.zeros((2, 2)))
     rows = [np.frombuffer(x, np.float32).reshape(-1, 3 * N_FEATURES) for x in sample["rows"]]
@@ -182,7 +182,7 @@ def score_documents(docs: DataFrame, field: Field) -> DataFrame:
         for piece in pieces(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": piece.column(0), "score": text_scores(piece.column(1), field)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(map_batches, score, "doc_id long, score double")
 
 
 def good_documents(docs: DataFrame, field: Field) -> DataFrame:
@@ -192,7 +192,7 @@ def good_documents(docs: DataFrame, field: Field) -> DataFrame:
         for piece in pieces(batches):
             yield piece.filter(pa.array(text_scores(piece.column("text"), field) >= THRESHOLD))
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.transform(map_batches, choose, docs.schema)
 
 
 def held_out() -> Column:

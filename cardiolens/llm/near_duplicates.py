@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardiolens.llm.groups import colliding_pairs, connected
 from cardiolens.llm.id_filter import with_ids
 from cardiolens.llm.shingles import Shingles, bucket, shingles, similarity
-from cardiolens.llm.storage import documents, stored
+from cardiolens.llm.storage import documents, map_batches, stored
 from cardiolens.llm.sums import summed
 from cardiolens.llm.words import PIECE_BYTES, mix, pieces
 
@@ -45,7 +45,7 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
             "values": pa.array([*(parts[i].tobytes() for i in some), np.int64(n).tobytes()], pa.binary())})
 
     found = {r["block"]: np.frombuffer(r["values"], np.int64)
-             for r in summed(docs.select("text").mapInArrow(count, "block int, values binary"), np.int64).collect()}
+             for r in summed(docs.select("text").transform(map_batches, count, "block int, values binary"), np.int64).collect()}
     n = found.pop(-1, np.zeros(1))[0]
     total = np.zeros((BUCKETS // BLOCK, BLOCK))
     for block, values in found.items():
@@ -93,7 +93,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, least: float, rarity: np.nd
                 yield piece.select(["a", "b"]).filter(pa.array(good))
 
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "text_a", "text_b").transform(map_batches, compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
-                    .mapInArrow(sign, "doc_id long, h1 long, h2 long, bands array<long>"), "signed")
+                    .transform(map_batches, sign, "doc_id long, h1 long, h2 long, bands array<long>"), "signed")
     texts = stored(signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "texts")
     pairs = stored(colliding_pairs(texts.select("id", F.explode("bands").alias("key"))), "pairs")
     wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "wanted")

@@ -20,7 +20,7 @@ from cardiolens.llm.groups import colliding_pairs, connected
 from cardiolens.llm.id_filter import split_by_ids, with_ids
 from cardiolens.llm.near_duplicates import linked_pairs
 from cardiolens.llm.shingles import WORDS, shingles
-from cardiolens.llm.storage import documents, stored
+from cardiolens.llm.storage import documents, map_batches, stored
 from cardiolens.llm.words import SPACES, mix, pieces, span_hashes, split_lines, split_words
 
 SIMILAR = 0.8
@@ -95,7 +95,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     "n_words": found.n_words[own], "key": keys[own],
                     "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * n_bands, pa.int32()), bands.ravel())})
 
-    signed = stored(docs.mapInArrow(sign, "doc_id long, place long, n_words long, key long, bands array<long>"), "paragraphs")
+    signed = stored(docs.transform(map_batches, sign, "doc_id long, place long, n_words long, key long, bands array<long>"), "paragraphs")
     different = stored(signed.groupBy("key").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_doc"), F.any_value("bands").alias("bands")), "different")
     pairs = stored(colliding_pairs(different.select(F.col("key").alias("id"), F.explode("bands").alias("key"))), "pairs")
@@ -127,7 +127,7 @@ def _bodies(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"key": pa.array([k for k, _ in wanted], pa.int64()),
                                               "text": strings(found.data, found.start[at], found.end[at]).cast(pa.string())})
 
-    return docs.select("doc_id", "text", "wanted").mapInArrow(read, "key long, text string")
+    return docs.select("doc_id", "text", "wanted").transform(map_batches, read, "key long, text string")
 
 
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, piece.schema.names[:-1])
 
-    changed = maybe.join(cut, "doc_id", "left").select(*docs.columns, "__places").mapInArrow(remove, docs.schema)
+    changed = maybe.join(cut, "doc_id", "left").select(*docs.columns, "__places").transform(map_batches, remove, docs.schema)
     return others.union(changed)
 
 

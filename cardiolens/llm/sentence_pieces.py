@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.spans import SpanEncoder
-from cardiolens.llm.storage import documents
+from cardiolens.llm.storage import documents, map_batches
 from cardiolens.llm.words import mix, pieces, text_bytes
 
 SPACE = "▁"
@@ -262,7 +262,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
                 "n_pieces": np.diff(first),
                 "exact": [decode(model, ids[a:b]) == (text or "") for a, b, text in zip(first[:-1], first[1:], texts)]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(map_batches,
         encode, "doc_id long, ids array<int>, n_pieces long, exact boolean")
 
 

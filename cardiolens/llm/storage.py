@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardiolens.session import run_dir
 from cardiolens.sources.tables import read_table
 
 
+#: Spark's own limit is 64 MB, which each running task would hold in the JVM and again in Python.
+BATCH_BYTES = 4 << 20
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """Id and text of every document."""
     return read_table(spark, folder, "documents").select("doc_id", "text")
@@ -29,3 +35,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with record batches of about 4 MB, or one longer row.
+
+    The size is a setting of the session, so later Arrow jobs of the session use it too.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(function, schema)

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cardiolens.llm.storage import map_batches
+
 
 def summed(blocks: DataFrame, dtype: type) -> DataFrame:
     """Add up arrays (block, values binary) by block, streaming, so only sums are held."""
@@ -21,4 +23,4 @@ def summed(blocks: DataFrame, dtype: type) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"block": pa.array(total, pa.int32()),
                                           "values": pa.array([x.tobytes() for x in total.values()], pa.binary())})
 
-    return blocks.repartition("block").mapInArrow(add, "block int, values binary")
+    return blocks.repartition("block").transform(map_batches, add, "block int, values binary")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens.llm.spans import SpanEncoder
-from cardiolens.llm.storage import documents, new_path
+from cardiolens.llm.storage import documents, map_batches, new_path
 from cardiolens.llm.words import pieces, text_bytes
 
 BLOCK = 512
@@ -167,7 +167,7 @@ def write_token_codes(docs: DataFrame, tokenizer_file: str, path: str) -> None:
             first += len(ids)
 
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, SCHEMA).write.parquet(path))
+     .transform(map_batches, encode, SCHEMA).write.parquet(path))
 
 
 def read_codes(row: dict) -> Codes:
@@ -202,7 +202,7 @@ def document_index(spark: SparkSession, path: str) -> DataFrame:
 
     # One row for each partition of the writing job, so the broadcast side stays small.
     return (files.join(F.broadcast(before), "part")
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+            .transform(map_batches, read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
 def token_files(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
