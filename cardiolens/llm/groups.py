@@ -11,13 +11,13 @@ SLOT_SIZE = 8
 
 
 def colliding_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of ids to compare among distinct rows (key, id).
+    """Pairs (a, b), a < b, of ids to compare first among distinct rows (key, id).
 
     Every id of a bucket is paired with the bucket's least id, and with all ids of its slot.
     A bucket has one slot for about every 8 ids, dealt by hash, so small buckets give all
     their pairs while the number of pairs never grows with the square of a bucket. Ids that
     share several buckets meet in other slots each time: a large group of similar ids is
-    linked densely enough to stay whole.
+    linked densely enough to stay whole. Other pairs of large buckets are left for ``apart_in_buckets``.
     """
     sizes = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least")).filter("n > 1"), "buckets")
     slots = stored(rows.join(sizes, "key").select(
@@ -27,6 +27,17 @@ def colliding_pairs(rows: DataFrame) -> DataFrame:
     return within.union(slots.filter("id > least").select("least", "id")).distinct()
 
 
+def apart_in_buckets(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Ids, with their class, that share a bucket of several slots with an id of another class.
+
+    Takes distinct rows (key, id) and the classes (id, root) found so far; other ids are their own class.
+    """
+    known = stored(rows.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("class")), "known")
+    mixed = (known.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+             .filter((F.col("n") > SLOT_SIZE) & (F.col("low") < F.col("high"))).select("key"))
+    return known.join(mixed, "key", "left_semi").select("id", "class").distinct()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """The least id (``root``) that each id of the edges (a, b) is connected with.
 

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm.groups import colliding_pairs, connected
+from cardiolens.llm.groups import apart_in_buckets, colliding_pairs, connected
 from cardiolens.llm.id_filter import with_ids
+from cardiolens.llm.shared_shingles import candidate_pairs
 from cardiolens.llm.shingles import Shingles, bucket, shingles, similarity
 from cardiolens.llm.storage import documents, map_batches, stored
 from cardiolens.llm.sums import summed
@@ -96,6 +97,21 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, least: float, rarity: np.nd
             .select("a", "b", "text_a", "text_b").transform(map_batches, compare, "a long, b long"))
 
 
+def similar_groups(rows: DataFrame, pairs: DataFrame, texts: DataFrame, least: float, rarity: np.ndarray | None = None) -> DataFrame:
+    """The least id (``root``) that each id is linked with, for ids that share a bucket (key, id).
+
+    The colliding pairs link most of each group. Texts (id, text) that still share a large bucket
+    with another class are then compared by their rarest shingles, which misses no similar pair.
+    """
+    roots = stored(connected(linked_pairs(pairs, texts, least, rarity)), "roots")
+    apart = stored(apart_in_buckets(rows, roots), "apart")
+    if apart.isEmpty():
+        return roots
+    apart = stored(apart.join(texts.toDF("id", "text"), "id"), "apart-texts")
+    more = stored(candidate_pairs(apart, least, shingle_rarity(apart), rarity), "more-pairs")
+    return connected(roots.toDF("a", "b").union(linked_pairs(more, texts, least, rarity)))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class of every document (doc_id, text): the least doc_id of its group.
 
@@ -120,10 +136,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
                     .transform(map_batches, sign, "doc_id long, h1 long, h2 long, bands array<long>"), "signed")
     texts = stored(signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "texts")
-    pairs = stored(colliding_pairs(texts.select("id", F.explode("bands").alias("key"))), "pairs")
+    rows = texts.select("id", F.explode("bands").alias("key"))
+    pairs = stored(colliding_pairs(rows), "pairs")
     wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "wanted")
     bodies = stored(with_ids(docs, wanted), "bodies")
-    roots = connected(linked_pairs(pairs, bodies, SIMILAR, rarity))
+    roots = similar_groups(rows, pairs, bodies, SIMILAR, rarity)
     classes = stored(texts.join(roots, "id", "left").select("h1", "h2", F.coalesce("root", "id").alias("class_id")), "classes")
     copies = signed.join(classes, ["h1", "h2"]).select("doc_id", "class_id")
     wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")

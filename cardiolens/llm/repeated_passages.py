@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardiolens.llm.groups import colliding_pairs, connected
+from cardiolens.llm.groups import colliding_pairs
 from cardiolens.llm.id_filter import split_by_ids, with_ids
-from cardiolens.llm.near_duplicates import linked_pairs
+from cardiolens.llm.near_duplicates import similar_groups
 from cardiolens.llm.shingles import WORDS, shingles
 from cardiolens.llm.storage import documents, map_batches, stored
 from cardiolens.llm.words import SPACES, mix, pieces, span_hashes, split_lines, split_words
@@ -98,10 +98,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     signed = stored(docs.transform(map_batches, sign, "doc_id long, place long, n_words long, key long, bands array<long>"), "paragraphs")
     different = stored(signed.groupBy("key").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_doc"), F.any_value("bands").alias("bands")), "different")
-    pairs = stored(colliding_pairs(different.select(F.col("key").alias("id"), F.explode("bands").alias("key"))), "pairs")
+    rows = different.select(F.col("key").alias("id"), F.explode("bands").alias("key"))
+    pairs = stored(colliding_pairs(rows), "pairs")
     wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("key").join(different, "key")
               .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "key")).alias("wanted")), "wanted")
-    roots = connected(linked_pairs(pairs, stored(_bodies(with_ids(docs, wanted)), "bodies"), SIMILAR))
+    roots = similar_groups(rows, pairs, stored(_bodies(with_ids(docs, wanted)), "bodies"), SIMILAR)
     member = different.join(roots.toDF("key", "root"), "key", "left").withColumn("class_id", F.coalesce("root", "key"))
     classes = stored(member.groupBy("class_id").agg(F.min("first").alias("first"), F.max("last_doc").alias("last_doc"))
                      .filter("last_doc > first.doc_id"), "classes")

@@ -21,10 +21,11 @@ from cardiolens.llm import (
     quote_threads,
     repeated_passages,
     sentence_pieces,
+    shingles,
     token_codes,
     url_filter,
 )
-from cardiolens.llm.groups import connected
+from cardiolens.llm.groups import colliding_pairs, connected
 from cardiolens.llm.spans import SpanEncoder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,6 +95,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(c == i for i, c in classes.items() if i not in group)
 
 
+def test_similar_texts_of_one_template_are_all_linked(spark):
+    """Forms are 0.74 alike and stay apart; each has one copy with a few other words at the end, 0.83 alike."""
+    form = prose(30, 170).split()
+    texts = []
+    for i in range(150):
+        own = prose(1000 + i, 27).split()
+        texts += [" ".join(form + own), " ".join(form + own[:9] + prose(3000 + i, 18).split())]
+    expected = {i: i - i % 2 for i in range(len(texts))}
+    pairs = shingles.similarity(pa.array([texts[0], texts[0]]), pa.array([texts[1], texts[2]]))
+    assert pairs[0] > near_duplicates.SIMILAR > pairs[1]
+    rows = spark.createDataFrame([(i, 1) for i in range(len(texts))], "id long, key long")
+    found = near_duplicates.similar_groups(rows, colliding_pairs(rows), frame(spark, texts), near_duplicates.SIMILAR)
+    assert {r["id"]: r["root"] for r in found.collect()} == expected
+
+
 def test_connected_groups_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 180)] + [(7, 7)]
     found = {r["id"]: r["root"] for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
