@@ -1,8 +1,9 @@
 """Find passages of benchmark items in documents, also where they were edited.
 
-Rare four-word sequences of the items are the seeds: a document that holds one is aligned
-with the item around that place (Smith-Waterman over words). Case and punctuation are
-ignored. Items are broadcast in blocks of bounded size, and each block meets all documents.
+All four-word sequences of the items are seeds, however often they occur: where a document
+holds one and enough of the item's words around it, both are aligned (Smith-Waterman over
+words). Case and punctuation are ignored. Items are broadcast in blocks of bounded size, and
+each block meets all documents.
 """
 
 from __future__ import annotations
@@ -12,19 +13,16 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.spans import ranges
 from cardiolens.llm.storage import documents, map_batches
-from cardiolens.llm.words import PLAIN, Words, ngrams, pieces, split_words
+from cardiolens.llm.words import PLAIN, Words, mix, ngrams, pieces, split_words
 from cardiolens.sources.tables import read_table
 
 SEED_WORDS = 4
-#: A seed occurs at most this many times as often in the corpus as the item's median sequence.
-RARE = 4
 BLOCK_CHARS = 20_000_000
 MATCH, OTHER, GAP = 2, -1, -1
 #: Least alignment score, as a share of what the whole item would score.
@@ -33,13 +31,19 @@ CELLS = 2_000_000
 
 
 class Items(NamedTuple):
-    """Words of the benchmark items, and their seeds sorted by hash with item and place."""
+    """Words of the benchmark items, their seeds sorted by hash with item and place, and sorted keys of each item's words."""
 
     words: np.ndarray
     first: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    vocabulary: np.ndarray
+
+
+def word_keys(item: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash of each item number together with a word."""
+    return mix(word + mix(item.astype(np.uint64) + np.uint64(1)))
 
 
 def read_items(texts: list[str | None]) -> Items:
@@ -47,7 +51,8 @@ def read_items(texts: list[str | None]) -> Items:
     seeds, at = ngrams(words, SEED_WORDS)
     order = np.argsort(seeds, kind="stable")
     item = words.text_of_word()[at]
-    return Items(words.hash, words.first, seeds[order], item[order], (at - words.first[item])[order])
+    return Items(words.hash, words.first, seeds[order], item[order], (at - words.first[item])[order],
+                 np.unique(word_keys(words.text_of_word(), words.hash)))
 
 
 def align(queries: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,21 +78,42 @@ def align(queries: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndar
     return best, end
 
 
-def find_passages(words: Words, items: Items) -> dict[str, np.ndarray]:
-    """Text, item, score and first and last word of the best passage for each pair above the limit."""
+def candidates(words: Words, items: Items) -> np.ndarray:
+    """Text, item, item size and word range of every window that may hold a passage above the limit."""
     grams, at = ngrams(words, SEED_WORDS)
     low, high = np.searchsorted(items.seeds, grams, "left"), np.searchsorted(items.seeds, grams, "right")
-    hit = np.repeat(np.arange(len(grams)), high - low)
-    seed = ranges(low, high - low)
-    item, begin = items.item[seed], at[hit] - items.place[seed]
-    text = words.text_of_word()[at[hit]]
-    size = np.diff(items.first)[item]
-    # Hits on about the same diagonal share one window around the whole item.
-    keys = np.unique(np.stack([text, item, begin // np.maximum(size, 1)]), axis=1, return_index=True)[1]
-    text, item, begin, size = text[keys], item[keys], begin[keys], size[keys]
-    slack = size + 8
-    left = np.maximum(begin - slack, words.first[text])
-    right = np.minimum(begin + size + slack, words.first[text + 1])
+    some = np.flatnonzero(high > low)
+    at, low, count = at[some], low[some], (high - low)[some]
+    found = [np.zeros((5, 0), np.int64)]
+    for own in portions(count):
+        hit, seed = np.repeat(at[own], count[own]), ranges(low[own], count[own])
+        item, begin = items.item[seed], hit - items.place[seed]
+        text = np.searchsorted(words.first, hit, "right") - 1
+        size = np.diff(items.first)[item]
+        # Hits on about the same diagonal share one window around the whole item.
+        keys = np.unique(np.stack([text, item, begin // size]), axis=1, return_index=True)[1]
+        text, item, begin, size = text[keys], item[keys], begin[keys], size[keys]
+        left = np.maximum(begin - size - 8, words.first[text])
+        right = np.minimum(begin + 2 * size + 8, words.first[text + 1])
+        # A score needs at least as many equal words, so windows with fewer words of the item need no alignment.
+        for part in portions(right - left):
+            width = (right - left)[part]
+            keys = word_keys(np.repeat(item[part], width), words.hash[ranges(left[part], width)])
+            spot = np.minimum(np.searchsorted(items.vocabulary, keys), len(items.vocabulary) - 1)
+            shared = np.add.reduceat((items.vocabulary[spot] == keys).astype(np.int64), np.cumsum(width) - width)
+            found.append(np.stack([text[part], item[part], size[part], left[part], right[part]])[:, shared >= MIN_SCORE * size[part]])
+    return np.concatenate(found, axis=1)
+
+
+def portions(counts: np.ndarray) -> list[slice]:
+    """Consecutive slices whose counts add up to about ``CELLS``, or hold one entry."""
+    edges = np.flatnonzero(np.diff(np.cumsum(counts) // CELLS)) + 1
+    return [slice(a, b) for a, b in zip([0, *edges], [*edges, len(counts)]) if b > a]
+
+
+def find_passages(words: Words, items: Items) -> dict[str, np.ndarray]:
+    """Text, item, score and first and last word of the best passage for each pair above the limit."""
+    text, item, size, left, right = candidates(words, items)
     order = np.argsort(size, kind="stable")
     score, last, start = np.zeros(len(text)), np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
     at = 0
@@ -130,31 +156,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, spark: SparkSession, ids: list[int], items: Items) -> DataFrame:
-    all_items = spark.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = np.unique(all_items.value.seeds)
-        total = np.zeros(len(seeds) + 1, np.int64)
-        for piece in pieces(batches):
-            grams, _ = ngrams(split_words(piece.column(0), lower=True, inside=PLAIN), SEED_WORDS)
-            at = np.searchsorted(seeds, grams)
-            total += np.bincount(at[np.append(seeds, np.uint64(0))[at] == grams], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"seed": some, "n": total[some]})
-
-    counts = docs.select("text").transform(map_batches, count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-    often = np.zeros(len(np.unique(items.seeds)), np.int64)
-    often[counts["seed"].to_numpy(np.int64)] = counts["n"]
-    often = often[np.unique(items.seeds, return_inverse=True)[1]]
-    typical = pd.Series(often).groupby(items.item).transform("median").to_numpy()
-    rare = often <= RARE * np.maximum(typical, 1)
-    rare_items = spark.sparkContext.broadcast(
-        (np.array(ids, np.int64), items._replace(seeds=items.seeds[rare], item=items.item[rare], place=items.place[rare])))
+    shared = spark.sparkContext.broadcast((np.array(ids, np.int64), items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, seeds = rare_items.value
+        item_ids, items = shared.value
         for piece in pieces(batches):
-            found = find_passages(split_words(piece.column(1), lower=True, inside=PLAIN), seeds)
+            found = find_passages(split_words(piece.column(1), lower=True, inside=PLAIN), items)
             if len(found["text"]):
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": piece.column(0).take(pa.array(found["text"])), "item_id": item_ids[found["item"]],

@@ -136,6 +136,16 @@ def test_benchmark_items_are_found_when_edited(spark):
     assert found.keys() == {(11, 1), (12, 1)} and found[11, 1] == 1
 
 
+def test_edited_benchmark_items_are_found_in_many_documents(spark):
+    """The same edited copy, with fewer than half of the item's four-word sequences left, in 20 documents."""
+    item = prose(40, 44).split()
+    edited = [f"other{i}" if i % 7 == 3 else w for i, w in enumerate(item[:33])] + item[33:]
+    edited[36] = edited[41] = "other"
+    texts = [prose(50 + i, 60) + " " + " ".join(edited) for i in range(20)] + [prose(80, 60)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r["doc_id"] for r in decontaminate.contaminated(frame(spark, texts), items).collect()} == set(range(20))
+
+
 def test_token_codes_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**32, 3000, dtype=np.uint32) >> np.arange(3000, dtype=np.uint32) % 32
     codes = token_codes.pack(ids)
