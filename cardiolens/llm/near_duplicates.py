@@ -3,7 +3,9 @@
 Consistent weighted sampling (Ioffe's improved form) draws the same shingle from two
 documents with a probability equal to their weighted Jaccard similarity. Three draws form a
 band; documents that agree in one of eight bands are compared exactly, and links form groups.
-At a similarity of 0.8 a pair is missed in about 3 of 1,000 cases, more similar ones rarely.
+Plain MinHash bands do the same for shingles of equal weight, as copies in a large group share
+only common shingles, which weigh little. Either similarity links two documents. At 0.8 a pair
+is missed in at most 1 of 100 cases, more similar ones rarely.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ from pyspark.sql import functions as F
 from cardiolens.llm.groups import apart_in_buckets, colliding_pairs, connected
 from cardiolens.llm.id_filter import with_ids
 from cardiolens.llm.shared_shingles import candidate_pairs
-from cardiolens.llm.shingles import Shingles, bucket, shingles, similarity
+from cardiolens.llm.shingles import ROWS, Shingles, bands_for, bucket, min_hash_bands, shingles, similarity, weights
 from cardiolens.llm.storage import documents, map_batches, stored
 from cardiolens.llm.sums import summed
 from cardiolens.llm.words import PIECE_BYTES, mix, pieces
 
 SIMILAR = 0.8
-BANDS, ROWS = 8, 3
+BANDS = 8
+PLAIN_BANDS = bands_for(SIMILAR, 0.99)
 #: Document frequencies are kept for this many hash buckets, whatever the size of the corpus.
 BUCKETS = 1 << 20
 BLOCK = 1 << 12
@@ -66,7 +69,7 @@ def band_keys(found: Shingles, rarity: np.ndarray, draws: list) -> np.ndarray:
     """Band keys of every text that has shingles, one row for each."""
     begin = np.unique(found.first[:-1][np.diff(found.first) > 0])
     sizes = np.diff(np.append(begin, len(found.text)))
-    weight = np.log(found.count * rarity[bucket(found.shingle, BUCKETS)])
+    weight = np.log(weights(found, rarity))
     picks = np.zeros((len(begin), BANDS * ROWS), np.uint64)
     for k, (r_table, c_table, beta_table, multiplier) in enumerate(draws if len(begin) else ()):
         spot = mix(found.shingle * multiplier) >> np.uint64(50)
@@ -126,10 +129,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         for piece in pieces(batches):
             found = shingles(piece.column(1))
             some = np.flatnonzero(np.diff(found.first) > 0)
-            bands = band_keys(found, shared.value, draws).astype(np.int64)
+            bands = np.hstack([band_keys(found, shared.value, draws), min_hash_bands(found, PLAIN_BANDS)]).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [*piece.take(pa.array(some)).select(["doc_id", "h1", "h2"]).columns,
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * BANDS, pa.int32()), bands.ravel())],
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * bands.shape[1], pa.int32()), bands.ravel())],
                 ["doc_id", "h1", "h2", "bands"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -7,7 +7,6 @@ form classes. Neighbouring repeated paragraphs count as one passage.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,12 +18,11 @@ from pyspark.sql import functions as F
 from cardiolens.llm.groups import colliding_pairs
 from cardiolens.llm.id_filter import split_by_ids, with_ids
 from cardiolens.llm.near_duplicates import similar_groups
-from cardiolens.llm.shingles import WORDS, shingles
+from cardiolens.llm.shingles import WORDS, bands_for, min_hash_bands, shingles
 from cardiolens.llm.storage import documents, map_batches, stored
-from cardiolens.llm.words import SPACES, mix, pieces, span_hashes, split_lines, split_words
+from cardiolens.llm.words import SPACES, pieces, span_hashes, split_lines, split_words
 
 SIMILAR = 0.8
-ROWS = 3
 RECALL = 0.99
 MIN_PASSAGE_WORDS = 50
 _SLICE = 1 << 16
@@ -41,11 +39,6 @@ class Paragraphs(NamedTuple):
     end: np.ndarray
 
 
-def bands_for(similar: float, rows: int, recall: float) -> int:
-    """The fewest bands that find a pair of that similarity with the wanted probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similar**rows))
-
-
 def paragraphs(texts: pa.Array) -> Paragraphs:
     words = split_words(texts)
     start, end, first = split_lines(words.data, words.offsets)
@@ -61,18 +54,6 @@ def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.array([raw[a:b].decode("utf-8") for a, b in zip(start.tolist(), end.tolist())], pa.large_string())
 
 
-def min_hash_bands(texts: pa.Array, n_bands: int) -> np.ndarray:
-    """Band keys of texts that all have a shingle, one row for each."""
-    found = shingles(texts)
-    random = np.random.default_rng(5)
-    bands = np.zeros((len(texts), n_bands), np.uint64)
-    for band in range(n_bands if len(texts) else 0):
-        for _ in range(ROWS):
-            own = mix(found.shingle * (random.integers(1, 2**63, dtype=np.uint64) | np.uint64(1)))
-            bands[:, band] = mix(bands[:, band] + np.minimum.reduceat(own, found.first[:-1]) + np.uint64(band))
-    return bands
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every copy of each passage of 50 words or more that occurs in two or more documents (doc_id, text).
 
@@ -80,7 +61,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     its class and that class's first document, and whether it is the copy to keep. Null and
     empty texts, and texts that only repeat within themselves, have no rows.
     """
-    n_bands = bands_for(SIMILAR, ROWS, RECALL)
+    n_bands = bands_for(SIMILAR, RECALL)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +70,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             keys = span_hashes(found.data, found.start, found.end).astype(np.int64)
             for at in range(0, len(keys), _SLICE):
                 own = slice(at, at + _SLICE)
-                bands = min_hash_bands(strings(found.data, found.start[own], found.end[own]), n_bands).astype(np.int64)
+                bands = min_hash_bands(shingles(strings(found.data, found.start[own], found.end[own])), n_bands).astype(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": piece.column(0).take(pa.array(found.text[own])), "place": found.place[own],
                     "n_words": found.n_words[own], "key": keys[own],

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.llm.shingles import Shingles, bucket, shingles
+from cardiolens.llm.shingles import Shingles, bucket, shingles, weights
 from cardiolens.llm.storage import map_batches, stored
 from cardiolens.llm.words import mix, pieces
 
@@ -42,7 +42,7 @@ def candidate_pairs(texts: DataFrame, least: float, order: np.ndarray, rarity: n
     """Pairs (a, b), a < b, of different classes among texts (id, class, text) that may be similar.
 
     No pair with a similarity of ``least`` is missing. ``order`` says how rare each bucket of
-    shingles is; ``rarity`` are the weights of the comparison, without it all weigh 1.
+    shingles is; ``rarity`` are the weights that count besides equal ones.
     """
     shared = texts.sparkSession.sparkContext.broadcast((order, rarity))
 
@@ -50,12 +50,13 @@ def candidate_pairs(texts: DataFrame, least: float, order: np.ndarray, rarity: n
         order, rarity = shared.value
         for piece in pieces(batches):
             found = shingles(piece.column(2))
-            weight = np.ones(len(found.count)) if rarity is None else found.count * rarity[bucket(found.shingle, len(rarity))]
-            keys = leading_shingles(found, weight, order, least)
-            rows = pa.array(keys["text"])
-            yield pa.RecordBatch.from_pydict({
-                "key": mix(keys["shingle"]).astype(np.int64), "id": piece.column(0).take(rows), "class": piece.column(1).take(rows),
-                **{name: keys[name] for name in ("rest", "whole", "short")}})
+            for kind, weight in enumerate([np.ones(len(found.count))] + ([] if rarity is None else [weights(found, rarity)])):
+                keys = leading_shingles(found, weight, order, least)
+                rows = pa.array(keys["text"])
+                yield pa.RecordBatch.from_pydict({
+                    "key": mix(keys["shingle"] + np.uint64(kind << 48)).astype(np.int64),
+                    "id": piece.column(0).take(rows), "class": piece.column(1).take(rows),
+                    **{name: keys[name] for name in ("rest", "whole", "short")}})
 
     rows = stored(texts.select("id", "class", "text").transform(
         map_batches, read, "key long, id long, class long, rest double, whole double, short boolean"), "leading")

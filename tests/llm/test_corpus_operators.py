@@ -95,6 +95,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(c == i for i, c in classes.items() if i not in group)
 
 
+def test_copies_in_a_large_group_stay_linked(spark):
+    """Most texts are copies with one other word each, 0.9 alike; what they share is frequent and weighs little."""
+    base = prose(60, 100).split()
+    texts = [" ".join([*base[:50], f"other{i}", *base[51:]]) for i in range(400)] + [prose(5000 + i, 60) for i in range(100)]
+    docs = frame(spark, texts)
+    pair = [pa.array([texts[i]]) for i in (0, 1)]
+    rarity = near_duplicates.shingle_rarity(docs)
+    one, two = (dict(zip(x.shingle.tolist(), shingles.weights(x, rarity).tolist())) for x in map(shingles.shingles, pair))
+    shared = sum(one[k] for k in one.keys() & two.keys())
+    assert shared / (sum(one.values()) + sum(two.values()) - shared) < near_duplicates.SIMILAR < shingles.similarity(*pair)[0]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: 0 if i < 400 else i for i in range(500)}
+
+
 def test_similar_texts_of_one_template_are_all_linked(spark):
     """Forms are 0.74 alike and stay apart; each has one copy with a few other words at the end, 0.83 alike."""
     form = prose(30, 170).split()
