@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cardiolens.llm.words import mix, ngrams, split_words
+from cardiolens.llm.words import Words, mix, ngrams, split_words
 
 WORDS = 5
 #: MinHash values that make up one band.
@@ -31,7 +31,11 @@ def shingles(texts: pa.Array) -> Shingles:
 
     Takes at most 65,536 texts at once.
     """
-    words = split_words(texts)
+    return word_shingles(split_words(texts))
+
+
+def word_shingles(words: Words) -> Shingles:
+    """The same for texts that are split into words already."""
     grams, at = ngrams(words, WORDS)
     text, counts = words.text_of_word(), words.counts()
     short = np.flatnonzero((counts > 0) & (counts < WORDS))
@@ -41,21 +45,21 @@ def shingles(texts: pa.Array) -> Shingles:
         grams = np.concatenate((grams, mix(sums[words.first[short + 1]] - sums[words.first[short]])))
     keys, count = np.unique(np.concatenate((text[at], short)).astype(np.uint64) << _BITS | grams >> np.uint64(16), return_counts=True)
     text = (keys >> _BITS).astype(np.int64)
-    return Shingles(text, keys & _LOW, count, np.searchsorted(text, np.arange(len(texts) + 1)))
+    return Shingles(text, keys & _LOW, count, np.searchsorted(text, np.arange(len(counts) + 1)))
 
 
-def bands_for(similar: float, recall: float) -> int:
+def bands_for(similar: float, recall: float, rows: int = ROWS) -> int:
     """The fewest bands that find a pair of that similarity with the wanted probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similar**ROWS))
+    return math.ceil(math.log(1 - recall) / math.log(1 - similar**rows))
 
 
-def min_hash_bands(found: Shingles, n_bands: int) -> np.ndarray:
+def min_hash_bands(found: Shingles, n_bands: int, rows: int = ROWS) -> np.ndarray:
     """MinHash band keys of every text that has shingles, one row for each."""
     begin = found.first[:-1][np.diff(found.first) > 0]
     random = np.random.default_rng(5)
     bands = np.zeros((len(begin), n_bands), np.uint64)
     for band in range(n_bands if len(begin) else 0):
-        for _ in range(ROWS):
+        for _ in range(rows):
             own = mix(found.shingle * (random.integers(1, 2**63, dtype=np.uint64) | np.uint64(1)))
             bands[:, band] = mix(bands[:, band] + np.minimum.reduceat(own, begin) + np.uint64(band))
     return bands

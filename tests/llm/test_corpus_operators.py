@@ -140,6 +140,55 @@ def test_repeated_passages_stay_once(spark):
     assert left == {i: t for i, t in enumerate(texts)} | {12: prose(7, 80), 14: prose(9, 40)}
 
 
+def runs_of_fifty(texts) -> dict[tuple, set[int]]:
+    """The documents that hold each run of 50 words."""
+    found = {}
+    for i, text in enumerate(texts):
+        words = re.findall(WORD, text or "")
+        for k in range(len(words) - 49):
+            found.setdefault(tuple(words[k:k + 50]), set()).add(i)
+    return found
+
+
+def test_passages_inside_lines_match_brute_force(spark):
+    """Passages of 50 to 90 words stand anywhere in longer lines; all their copies are found, to the word, and one stays."""
+    pick = random.Random(12)
+    passages = [prose(100 + i, 50 + i).replace("\n", " ") for i in range(0, 40, 4)]
+    texts = [*ODD, "same " * 70, "same " * 90]
+    for i in range(60):
+        own = [prose(300 + 3 * i + k, pick.randint(1, 60)).replace("\n", " ") for k in range(3)]
+        texts.append(" ".join([own[0], passages[i % 10], own[1], passages[(i * 7 + 3) % 10], own[2]] if i % 3 else own))
+    docs = frame(spark, texts)
+    found = repeated_passages.repeated_passages(with_extra(docs)).collect()
+    covered = {(r["doc_id"], k) for r in found for k in range(r["first_word"], r["first_word"] + r["n_words"])}
+    repeated = {run: own for run, own in runs_of_fifty(texts).items() if len(own) > 1}
+    words = [re.findall(WORD, t or "") for t in texts]
+    expected = {(i, k + j) for i, own in enumerate(words) for k in range(len(own) - 49) if tuple(own[k:k + 50]) in repeated for j in range(50)}
+    assert covered == expected
+    left = repeated_passages.without_copies(docs, repeated_passages.repeated_passages(docs)).orderBy("doc_id").collect()
+    held = runs_of_fifty([r["text"] for r in left])
+    assert all(len(held[run]) == 1 for run in repeated)
+
+
+def test_edited_passages_count_as_one(spark):
+    passage = prose(130, 100).split()
+    edited = [*passage[:45], "other", *passage[46:]]
+    texts = [" ".join([prose(131, 30), *passage]), " ".join([prose(132, 30), *edited, prose(133, 30)])]
+    found = {r["doc_id"]: (r["first_word"], r["n_words"]) for r in repeated_passages.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {0: (30, 100), 1: (30, 100)}
+
+
+def test_passages_beyond_one_megabyte(spark):
+    """A passage behind a million letters of other text."""
+    passage = prose(140, 80)
+    texts = ["\n".join(prose(1000 + i, 900) for i in range(220)) + " " + passage, passage]
+    docs = frame(spark, texts)
+    assert len(texts[0]) > 1 << 20
+    found = repeated_passages.repeated_passages(docs)
+    assert {r["doc_id"]: r["n_words"] for r in found.collect()} == {0: 80, 1: 80}
+    assert [r["text"] for r in repeated_passages.without_copies(docs, found).orderBy("doc_id").collect()] == [texts[0], ""]
+
+
 def test_benchmark_items_are_found_when_edited(spark):
     item = prose(10, 44)
     words = item.replace("\n", " ").split()
