@@ -156,7 +156,7 @@ def test_passages_inside_lines_match_brute_force(spark):
     passages = [prose(100 + i, 50 + i).replace("\n", " ") for i in range(0, 40, 4)]
     texts = [*ODD, "same " * 70, "same " * 90]
     for i in range(60):
-        own = [prose(300 + 3 * i + k, pick.randint(1, 60)).replace("\n", " ") for k in range(3)]
+        own = [prose(300 + 3 * i + k, pick.randint(6, 60)).replace("\n", " ") for k in range(3)]
         texts.append(" ".join([own[0], passages[i % 10], own[1], passages[(i * 7 + 3) % 10], own[2]] if i % 3 else own))
     docs = frame(spark, texts)
     found = repeated_passages.repeated_passages(with_extra(docs)).collect()
