@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.functions.codes import canonical_code, is_decimal
-from cardiolens.operators.sizing import bounded_collect
 from cardiolens.sources.tables import latest_by_key, read_table
 
 # Category codes, stored as text and spelled differently by each source system.
@@ -110,18 +109,16 @@ def load_numeric_cohort(spark: SparkSession, folder: str) -> DataFrame:
 def code_domains(spark: SparkSession, folder: str) -> dict[str, tuple[list[str], str | None]]:
     """Allowed codes and the fallback code per column, from the small code table.
 
-    The table is a fixed dimension of a few dozen rows; it is collected once (with a
-    size check) so that membership tests become literal sets inside the plan.
+    Only the different codes of each column reach the plan, as literal sets, however many rows
+    the table has.
     """
-    rows = bounded_collect(read_table(spark, folder, "code_domains")
-                           .select("column_name", "code", "is_fallback").distinct(),
-                           max_rows=10_000, what="code domain rows")
+    rows = read_table(spark, folder, "code_domains").select("column_name", "code", "is_fallback").distinct().collect()
     out: dict[str, tuple[list[str], str | None]] = {}
     for r in rows:
         allowed, fallback = out.get(r["column_name"], ([], None))
         if r["is_fallback"]:
             fallback = r["code"]
         else:
-            allowed = sorted(set(allowed) | {r["code"]})
+            allowed.append(r["code"])
         out[r["column_name"]] = (allowed, fallback)
-    return out
+    return {name: (sorted(allowed), fallback) for name, (allowed, fallback) in out.items()}

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from contextvars import ContextVar
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -21,23 +21,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.functions.codes import canonical_code
+from cardiolens.functions.pvalues import chi_square_upper_tail
+from cardiolens.functions.timeutil import utc_date
 from cardiolens.operators import evaluation as ev
 from cardiolens.operators import models as mdl
 from cardiolens.operators.features import FeatureSpec, feature_stages, slot_names, vector_to_array
 from cardiolens.operators.splitting import keyed_split
+from cardiolens.operators.versions import with_position
 from cardiolens.plans.cohort import (
     CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET,
     clean_cohort, exams)
-from cardiolens.session import folder_tag, run_dir
-from cardiolens.sources.tables import read_back, read_table, write_snapshot
+from cardiolens.plans.monitoring import current_predictions
+from cardiolens.session import folder_tag, output_dir, run_dir
+from cardiolens.sources.intake import accepted_rows, classify_lines
+from cardiolens.sources.tables import content_tag, publish, published, read_back, read_table, write_snapshot
 
 SPEC = FeatureSpec(categorical=MODEL_CATEGORICAL, numeric=MODEL_NUMERIC, target=TARGET)
 MODEL_NAMES = ("LogisticRegression", "DecisionTree", "RandomForest")
 SEED = 42
 
-#: Partitions of the training rows. Bootstrap samples follow them, so a forest is the same
-#: on any number of cores; raise it with the data (``spark.cardiolens.trainingPartitions``).
-TRAINING_PARTITIONS = 16
+def training_partitions(rows: int) -> int:
+    """Partitions of the training rows, by their number alone.
+
+    Bootstrap samples follow partitions, so a forest is the same on any number of cores. Small
+    inputs train faster in few partitions; beyond 64 they hold more and more rows, up to a million.
+    """
+    return max(1, min(-(-rows // 10_000), 64), -(-rows // 1_000_000))
 
 _job_state: ContextVar[dict | None] = ContextVar("job_state", default=None)
 
@@ -67,18 +76,25 @@ def _tag(folder: str) -> str:
     return folder_tag(folder)
 
 
+def model_rows(exam_rows: DataFrame) -> DataFrame:
+    """The clean cohort of these exam rows with what the models and their reports need, and ``label``."""
+    return clean_cohort(exam_rows).select(
+        KEY, "site_id", "exam_ts", *CODE_COLUMNS, *MODEL_NUMERIC, TARGET, F.col(TARGET).cast("double").alias("label"))
+
+
 @job
 def model_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort rows with canonical codes, measures, target, ``label``, ``bucket`` and ``split``."""
     st = _state(folder)
     if "cohort_path" not in st:
-        cohort = keyed_split(clean_cohort(exams(spark, folder)), KEY, seed=SEED).select(
-            KEY, *CODE_COLUMNS, *MODEL_NUMERIC, TARGET,
-            F.col(TARGET).cast("double").alias("label"), "bucket", "split")
+        cohort = keyed_split(model_rows(exams(spark, folder)), KEY, seed=SEED)
         st["cohort_path"] = write_snapshot(
             cohort, run_dir(spark, "tables", f"model_cohort_{_tag(folder)}"))
-    n = int(spark.conf.get("spark.cardiolens.trainingPartitions", str(TRAINING_PARTITIONS)))
-    return spark.read.parquet(st["cohort_path"]).repartition(n, KEY).sortWithinPartitions(KEY)
+    return _dealt(spark.read.parquet(st["cohort_path"]))
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.repartition(training_partitions(rows.count()), KEY).sortWithinPartitions(KEY)
 
 
 @job
@@ -323,21 +339,39 @@ def presence_classifier_auc(spark: SparkSession, folder: str) -> DataFrame:
             .select("n_test", "auc", "accuracy"))
 
 
+def _models(spark: SparkSession, folder: str) -> str:
+    return output_dir(spark, "models", f"exam_model_{_tag(folder)}")
+
+
 @job
-def saved_exam_model(spark: SparkSession, folder: str) -> str:
-    """Fit and save the exam model, feature stages and multinomial logistic regression.
+def save_exam_model(spark: SparkSession, folder: str) -> str:
+    """Fit the exam model, feature stages and multinomial logistic regression, and publish it.
 
-    Every save has a folder of its own, so it never replaces a model that is being read.
+    Each save has a folder of its own and then becomes the current model in one step, so it never
+    replaces one that is being read.
     """
-    path = run_dir(spark, "models", f"exam_model_{_tag(folder)}_{uuid.uuid4().hex[:12]}")
+    trained_on = content_tag(spark, f"{folder.rstrip('/')}/heart_exams.parquet")
+    path = f"{_models(spark, folder)}/{uuid.uuid4().hex[:12]}"
     mdl.save_model(fitted_model(spark, folder, "LogisticRegression"), path)
+    publish(spark, _models(spark, folder), [path, trained_on])
     return path
 
 
+def saved_exam_model(spark: SparkSession, folder: str) -> str:
+    """The folder of the current exam model, which any earlier job or session may have saved.
+
+    It is trained first only if there is none yet or the exam table has changed since.
+    """
+    saved = published(spark, _models(spark, folder))
+    if saved and saved[1] == content_tag(spark, f"{folder.rstrip('/')}/heart_exams.parquet"):
+        return saved[0]
+    return save_exam_model(spark, folder)
+
+
 @job
 def train_save_reload_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the fitted exam model, reload it and score the test rows with the reloaded copy."""
-    scored = mdl.load_model(saved_exam_model(spark, folder)).transform(test_rows(spark, folder))
+    """Fit and save the exam model, reload it and score the test rows with the reloaded copy."""
+    scored = mdl.load_model(save_exam_model(spark, folder)).transform(test_rows(spark, folder))
     return vector_to_array(scored, "probability").select(KEY, "label", "prediction", "probability")
 
 
@@ -387,3 +421,81 @@ def unseen_category_rate(spark: SparkSession, folder: str) -> DataFrame:
     return (counts.join(seen, ["column_name", "code"], "left").groupBy("column_name")
             .agg(F.sum("n").alias("requests"), F.sum(F.when(F.col("seen"), 0).otherwise(F.col("n"))).alias("unseen"))
             .withColumn("unseen_share", F.col("unseen") / F.col("requests")))
+
+
+def landed_exam_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the saved exam model does on the complete exams that each clinic lands as CSV files."""
+    landed = accepted_rows(classify_lines(read_table(spark, folder, "intake_lines"))).dropna()
+    site = F.when(F.col("file_name").rlike("site=[^/]*/"), F.regexp_extract("file_name", "site=([^/]*)/", 1))
+    rows = landed.select(site.alias("site_code"), TARGET, *MODEL_NUMERIC, *[F.col(c).cast("string") for c in MODEL_CATEGORICAL])
+    scored = mdl.load_model(saved_exam_model(spark, folder)).transform(rows)
+
+    def share(condition: F.Column) -> F.Column:
+        return F.avg(condition.cast("double"))
+
+    return scored.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("n"), share(F.col(TARGET) > 0).alias("disease_share"), share(F.col("prediction") == F.col(TARGET)).alias("accuracy"),
+        share((F.col("prediction") > 0) == (F.col(TARGET) > 0)).alias("presence_accuracy"))
+
+
+@job
+def new_model_vs_deployed(spark: SparkSession, folder: str) -> DataFrame:
+    """McNemar's test of the newly trained exam model against each deployed one on the same test exams."""
+    deployed = current_predictions(read_table(spark, folder, "prediction_log"))
+    pairs = softmax_classifier(spark, folder).select(KEY, "label", "prediction").join(deployed, KEY).withColumns(
+        {"old": F.col("predicted") == F.col("label"), "new": F.col("prediction") == F.col("label")})
+    counts = pairs.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("old").cast("double")).alias("deployed_accuracy"), F.avg(F.col("new").cast("double")).alias("new_accuracy"),
+        F.count_if(F.col("old") & ~F.col("new")).alias("deployed_only"), F.count_if(F.col("new") & ~F.col("old")).alias("new_only"))
+    apart = F.col("new_only") + F.col("deployed_only")
+    statistic = F.when(apart > 0, (F.col("new_only") - F.col("deployed_only")) ** 2 / apart)
+    return counts.withColumn("statistic", statistic).withColumn("p_value", chi_square_upper_tail(F.col("statistic"), F.lit(1)))
+
+
+def _fitted_on(train: DataFrame) -> PipelineModel:
+    """Feature stages and multinomial logistic regression fitted on these rows only."""
+    features = Pipeline(stages=feature_stages(SPEC)).fit(train)
+    classifier = _classifier("LogisticRegression").fit(features.transform(train).select("features", "label"))
+    return PipelineModel(stages=[*features.stages, classifier])
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, a model trained on what the store held when it began, tested on that year's exams.
+
+    Exams that the model was trained on are not tested. Years without training or test rows are left out.
+    """
+    rows, runs = exams(spark, folder), run_dir(spark, "tables", f"backtest_{_tag(folder)}_{uuid.uuid4().hex[:8]}")
+    cohort = model_rows(rows).withColumn("year", F.year(utc_date(F.col("exam_ts"))))
+    cohort = read_back(cohort, write_snapshot(cohort, f"{runs}/cohort"))
+    found = []
+    for year in sorted(r["year"] for r in cohort.select("year").distinct().collect()):
+        train = model_rows(rows.filter(F.year(utc_date(F.col("loaded_at"))) < year))
+        train = _dealt(read_back(train, write_snapshot(train, f"{runs}/train-{year}")))
+        classes = train.groupBy("label").count().collect()
+        test = cohort.filter(F.col("year") == year).join(train.select(KEY), KEY, "left_anti")
+        if classes and not test.isEmpty():
+            usual = min(classes, key=lambda r: (-r["count"], r["label"]))["label"]
+            scored = _fitted_on(train).transform(test).agg(
+                F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == usual).cast("double")).alias("usual"),
+                F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("right")).first()
+            found.append((year, sum(r["count"] for r in classes), *scored))
+    return spark.createDataFrame(found, "year int, train_rows bigint, test_rows bigint, majority_share double, accuracy double")
+
+
+@job
+def suspect_diagnoses(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """All diagnosed exams, the least likely recorded diagnosis first.
+
+    Each exam is scored by a model fitted on the other folds, so its own diagnosis has no say.
+    """
+    cohort = model_cohort(spark, folder).withColumn("fold", F.col("bucket") % folds)
+    parts = []
+    for fold in [r["fold"] for r in cohort.select("fold").distinct().collect()]:
+        others = cohort.filter(F.col("fold") != fold)
+        if not others.isEmpty():
+            parts.append(vector_to_array(_fitted_on(others).transform(cohort.filter(F.col("fold") == fold)), "probability").select(
+                KEY, "site_id", TARGET, F.coalesce(F.get("probability", F.col(TARGET)), F.lit(0.0)).alias("target_probability"),
+                (F.array_position("probability", F.array_max("probability")) - 1).cast("int").alias("suggested")))
+    if not parts:
+        return spark.createDataFrame([], "record_id bigint, site_id int, target int, target_probability double, suggested int, position bigint")
+    return with_position(reduce(DataFrame.unionByName, parts), [F.col("target_probability"), F.col(KEY)])

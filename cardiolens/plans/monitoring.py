@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiolens.functions.codes import as_number, canonical_code
 from cardiolens.functions.timeutil import utc_month
 from cardiolens.operators import evaluation as ev
-from cardiolens.plans.cohort import exams, latest_targets
-from cardiolens.session import folder_tag, run_dir
-from cardiolens.sources.tables import read_back, read_table, write_snapshot
+from cardiolens.operators.evaluation import counts_below
+from cardiolens.operators.versions import with_position, with_valid_to
+from cardiolens.plans.cohort import (
+    CODE_COLUMNS, MEASURE_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC, clean_cohort, exams, latest_targets)
+from cardiolens.session import checkpoint_root, folder_tag, run_dir
+from cardiolens.sources.tables import latest_by_key, read_back, read_table, write_snapshot
 
 MODEL = "model_name"
 CLASSES = 5
@@ -109,6 +113,82 @@ def monthly_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
                  F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")))
 
 
+def complete_probability() -> F.Column:
+    """Whether a probability has an entry for each class, none null or NaN."""
+    p = F.col("probability")
+    return F.coalesce((F.size(p) == CLASSES) & F.forall(p, lambda x: x.isNotNull() & ~F.isnan(x)), F.lit(False))
+
+
+def pending_diagnosis_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Exams without a diagnosis, per clinic, by descending probability of disease.
+
+    The probability is that of the record's latest complete prediction, whatever the model; exams
+    without one come last.
+    """
+    rows = latest_by_key(exams(spark, folder).select("record_id", "loaded_at", "site_id", "patient_id", "exam_ts", "target"), "record_id", "loaded_at")
+    scored = (prediction_log(spark, folder).filter(complete_probability())
+              .select("record_id", MODEL, "scored_at", "pred_id", (1 - F.col("probability")[0]).alias("risk")))
+    newest = scored.groupBy("record_id").agg(*[F.max_by(c, F.struct("scored_at", "pred_id")).alias(c) for c in (MODEL, "risk")])
+    pending = rows.filter("target is null").join(newest, "record_id", "left")
+    order = [F.col("risk").isNull(), -F.col("risk"), F.col("exam_ts"), F.col("record_id")]
+    return with_position(pending, order, ["site_id"]).select(
+        "site_id", F.col("position").cast("int"), "record_id", "patient_id", "exam_ts", MODEL, "risk")
+
+
+def rescore_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Current predictions whose exam values were corrected since, with the values that changed.
+
+    Compared are the model's eight predictors, codes by canonical form. A correction that was
+    undone later gives no row.
+    """
+    values = [canonical_code(c).alias(c) for c in MODEL_CATEGORICAL] + [F.col(c) for c in MODEL_NUMERIC]
+    versions = with_valid_to(exams(spark, folder).select("record_id", "loaded_at", F.struct(*values).alias("values")), "record_id", "loaded_at")
+    log = prediction_log(spark, folder).select("record_id", MODEL, "scored_at", "pred_id")
+    log = log.groupBy("record_id", MODEL).agg(F.max(F.struct("scored_at", "pred_id")).alias("p")).select("record_id", MODEL, "p.*")
+    scored = log.join(versions.withColumnRenamed("values", "then"), "record_id").filter(
+        "loaded_at <= scored_at and valid_to > scored_at").drop("loaded_at", "valid_to")
+    current = versions.filter("valid_to is null").select("record_id", F.col("loaded_at").alias("corrected_at"), "values")
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"values.{c}").eqNullSafe(F.col(f"then.{c}")), F.lit(c))
+                                        for c in (*MODEL_CATEGORICAL, *MODEL_NUMERIC)]))
+    return (scored.join(current, "record_id").withColumn("changed_columns", changed).filter(F.size("changed_columns") > 0)
+            .select("pred_id", "record_id", MODEL, "scored_at", "corrected_at", "changed_columns"))
+
+
+def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of receipt and column, how far requests' values are from those of the clean cohort.
+
+    Measurements: the largest difference between the two cumulative distributions. Codes: half
+    the summed differences of their shares. Requests without a value count as ``missing`` only.
+    """
+    def values(rows: DataFrame, *keys: F.Column) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("column_name"), (as_number(c) if c in CODE_COLUMNS else F.col(c)).alias("value"))
+                 for c in (*CODE_COLUMNS, *MEASURE_COLUMNS)]
+        return (rows.select(*keys, F.explode(F.array(*pairs)).alias("e")).select(*[k for k in ("month",) if keys], "e.*")
+                .withColumn("value", F.when(~F.isnan("value"), F.col("value") + 0.0)))
+
+    base = values(clean_cohort(exams(spark, folder))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("base"))
+    requests = read_table(spark, folder, "scoring_requests").dropDuplicates(["request_id"])
+    months = values(requests, utc_month(F.col("received_at")).alias("month")).groupBy("month", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(spark)
+    months = months.checkpoint()
+    every = (base.join(months.filter("value is not null").select("column_name", "value").distinct(), ["column_name", "value"], "full")
+             .withColumn("base", F.coalesce("base", F.lit(0))))
+    below = counts_below(every, ["column_name"], "value", ["base"])
+    total = base.groupBy("column_name").agg(F.sum("base").alias("base_total"))
+    sizes = months.groupBy("month", "column_name").agg(F.sum("n").alias("requests"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"))
+    known = months.filter("value is not null").join(below, ["column_name", "value"])
+    known = counts_below(known, ["month", "column_name"], "value", ["n"]).join(F.broadcast(total), "column_name", "left").join(
+        sizes.withColumn("known", F.col("requests") - F.col("missing")), ["month", "column_name"])
+    # Both distributions only change at values, so the largest difference is at one or just before it.
+    step = F.greatest(F.abs((F.col("base_below") + F.col("base")) / F.col("base_total") - (F.col("n_below") + F.col("n")) / F.col("known")),
+                      F.abs(F.col("base_below") / F.col("base_total") - F.col("n_below") / F.col("known")))
+    share, base_share = F.col("n") / F.col("known"), F.col("base") / F.col("base_total")
+    distance = (known.groupBy("month", "column_name").agg(
+        F.max(step).alias("largest"), ((F.sum(F.abs(share - base_share)) + 1 - F.sum(base_share)) / 2).alias("half"))
+        .select("month", "column_name", F.when(F.col("column_name").isin(*MEASURE_COLUMNS), F.col("largest")).otherwise(F.col("half")).alias("distance")))
+    return sizes.join(distance, ["month", "column_name"], "left").select("month", "column_name", "requests", "missing", "distance")
+
+
 def current_predictions(log: DataFrame) -> DataFrame:
     """Per (record, model) the latest non-NULL prediction (ties to the larger pred_id)."""
     return (log.filter(F.col("predicted").isNotNull())

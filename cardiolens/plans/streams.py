@@ -64,3 +64,10 @@ def stream_site_daily_requests(spark: SparkSession, folder: str) -> DataFrame:
     sink, ckpt = _dirs(spark, folder, "site_daily")
     jobs.stream_site_daily_requests(_source(spark, folder, "scoring_requests"), sink, ckpt)
     return read_latest_table(spark, sink, ["site_id", "day"], "_epoch").select("site_id", "day", F.col("requests").cast("bigint"))
+
+
+def stream_prediction_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed predictions with the current diagnosis of their exam, for monitoring and retraining."""
+    sink, ckpt = _dirs(spark, folder, "feedback")
+    jobs.stream_feedback(_source(spark, folder, "prediction_log"), _source(spark, folder, "heart_exams"), sink, ckpt)
+    return jobs.read_feedback(spark, sink)

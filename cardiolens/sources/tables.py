@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -33,7 +34,7 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     previous or the new snapshot, never a half-written one, and nothing is deleted.
     """
     snapshot = _write_part(df, table_dir, partition_by)
-    _publish(df.sparkSession, table_dir, [snapshot])
+    publish(df.sparkSession, table_dir, [snapshot])
     return snapshot
 
 
@@ -43,22 +44,39 @@ def _write_part(df: DataFrame, table_dir: str, partition_by: list[str] | None =
     return part
 
 
-def _publish(spark: SparkSession, table_dir: str, parts: list[str]) -> None:
+def publish(spark: SparkSession, table_dir: str, parts: list[str]) -> None:
     """Make these folders the content of the table, in one step."""
     name = f"{POINTER_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     write_text(spark, f"{table_dir.rstrip('/')}/{name}", "\n".join(parts))
 
 
-def _parts(spark: SparkSession, table_dir: str) -> list[str]:
+def published(spark: SparkSession, table_dir: str) -> list[str]:
     """The folders that the newest pointer names."""
     table_dir = table_dir.rstrip("/")
     pointers = sorted(list_names(spark, table_dir, POINTER_PREFIX))
     return read_text(spark, f"{table_dir}/{pointers[-1]}").split("\n") if pointers else []
 
 
+def has_parts(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a table of this kind was written before."""
+    return bool(published(spark, table_dir))
+
+
+def content_tag(spark: SparkSession, path: str) -> str:
+    """Changes whenever files of a table are added, replaced or removed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()
+
+
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Read the current snapshot of a table written by :func:`write_snapshot`."""
-    parts = _parts(spark, table_dir)
+    parts = published(spark, table_dir)
     return spark.read.parquet(*parts) if parts else None
 
 
@@ -90,8 +108,8 @@ def upsert_latest(df: DataFrame, table_dir: str, key, order: str, compact_after:
     harmless. One writer at a time may merge into a table.
     """
     spark = df.sparkSession
-    parts = [*_parts(spark, table_dir), _write_part(latest_by_key(df, key, order), table_dir)]
-    _publish(spark, table_dir, parts)
+    parts = [*published(spark, table_dir), _write_part(latest_by_key(df, key, order), table_dir)]
+    publish(spark, table_dir, parts)
     if len(parts) >= compact_after:
         write_snapshot(read_latest_table(spark, table_dir, key, order, df.schema), table_dir)
 
@@ -102,7 +120,7 @@ def read_latest_table(spark: SparkSession, table_dir: str, key, order: str,
 
     ``schema`` is needed only where the table may hold no rows at all.
     """
-    parts = _parts(spark, table_dir)
+    parts = published(spark, table_dir)
     reader = spark.read.schema(schema) if schema else spark.read
     rows = reader.parquet(*parts)
     return rows if len(parts) == 1 else latest_by_key(rows, key, order)

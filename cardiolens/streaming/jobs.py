@@ -12,7 +12,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 from cardiolens.functions.timeutil import utc_date
 from cardiolens.session import is_folder
 from cardiolens.sources.intake import load_intake
-from cardiolens.sources.tables import upsert_latest, write_snapshot
+from cardiolens.sources.tables import read_latest_table, upsert_latest, write_snapshot
+
+#: What the feedback table takes over from the prediction log.
+FEEDBACK_LOGGED = ("pred_id", "record_id", "model_name", "predicted", "scored_at")
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, name: str | None = None,
@@ -133,3 +136,41 @@ def stream_site_daily_requests(requests: DataFrame, table_dir: str, checkpoint:
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _run(_trigger(writer, available_now).start(), available_now)
+
+
+def stream_feedback(predictions: DataFrame, exams: DataFrame, table_dir: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Match streamed predictions with the diagnoses that arrive before or after them.
+
+    Both streams feed one query. A batch first updates the known predictions and the latest
+    version of each exam, then works out again only the predictions that the batch touches. They
+    wait as long as it takes, and a correction or withdrawal of a diagnosis reaches the feedback
+    table as a newer row. Copies and replayed batches write the same rows again.
+    """
+    logged = predictions.select(*FEEDBACK_LOGGED).schema
+    both = predictions.select(*logged.names, F.lit(None).cast("timestamp").alias("loaded_at"), F.lit(None).cast("int").alias("target")).union(
+        exams.select(*[(F.col("record_id") if f.name == "record_id" else F.lit(None).cast(f.dataType)).alias(f.name) for f in logged.fields], "loaded_at", "target"))
+    spark = predictions.sparkSession
+    log_dir, exam_dir, feedback_dir = (f"{table_dir.rstrip('/')}/{name}" for name in ("predictions", "diagnoses", "feedback"))
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        new_log = batch.filter("pred_id is not null").select(*logged.names)
+        new_exams = batch.filter("loaded_at is not null").select("record_id", "loaded_at", "target")
+        upsert_latest(new_log, log_dir, "pred_id", "scored_at")
+        upsert_latest(new_exams, exam_dir, "record_id", "loaded_at")
+        log = read_latest_table(spark, log_dir, "pred_id", "scored_at", new_log.schema)
+        known = read_latest_table(spark, exam_dir, "record_id", "loaded_at", new_exams.schema)
+        touched = log.join(batch.select("record_id").distinct(), "record_id", "left_semi")
+        upsert_latest(touched.join(known.withColumnRenamed("loaded_at", "diagnosed_at"), "record_id", "left")
+                      .withColumn("_epoch", F.lit(epoch_id).cast("long")), feedback_dir, "pred_id", "_epoch")
+
+    writer = both.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _run(_trigger(writer, available_now).start(), available_now)
+
+
+def read_feedback(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The predictions whose exam has a diagnosis now, and whether they were right."""
+    schema = ("pred_id long, record_id long, model_name string, predicted double, scored_at timestamp, "
+              "diagnosed_at timestamp, target int, _epoch long")
+    rows = read_latest_table(spark, f"{table_dir.rstrip('/')}/feedback", "pred_id", "_epoch", schema)
+    return rows.filter("target is not null").select(*FEEDBACK_LOGGED, "target", "diagnosed_at", (F.col("predicted") == F.col("target")).alias("correct"))

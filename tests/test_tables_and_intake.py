@@ -48,7 +48,7 @@ def test_interrupted_upsert_loses_nothing(spark, scratch, monkeypatch):
         raise KeyboardInterrupt
 
     upsert_latest(_versions(spark, first), table, "record_id", "loaded_at")
-    for step in ("_write_part", "_publish", "write_snapshot"):
+    for step in ("_write_part", "publish", "write_snapshot"):
         with monkeypatch.context() as patched:
             patched.setattr(tables, step, stop)
             with pytest.raises(KeyboardInterrupt):
@@ -56,7 +56,7 @@ def test_interrupted_upsert_loses_nothing(spark, scratch, monkeypatch):
         assert content() in ({(1, 200.0), (2, 180.0)}, {(1, 200.0), (2, 190.0)})
     upsert_latest(_versions(spark, second), table, "record_id", "loaded_at", compact_after=2)
     assert content() == {(1, 200.0), (2, 190.0)}
-    assert len(tables._parts(spark, table)) == 1
+    assert len(tables.published(spark, table)) == 1
 
 
 def test_load_of_no_lines(spark, scratch):
