@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 BITS = 1 << 24
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """The documents whose ``doc_id`` may be among the ids (doc_id), and those that surely are not."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    slot = F.pmod(F.xxhash64(column), F.lit(BITS))
     bit = F.expr("shiftleft(1L, cast(__slot % 64 as int))")
     words = (ids.select(slot.alias("__slot")).groupBy(F.shiftright("__slot", 6).alias("__word"))
              .agg(F.bit_or(bit).alias("__bits")))
@@ -25,9 +25,9 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return marked.filter(maybe).select(docs.columns), marked.filter(~maybe).select(docs.columns)
 
 
-def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Inner join of the documents with rows that carry a doc_id."""
-    return split_by_ids(docs, wanted)[0].join(wanted, "doc_id")
+def with_ids(docs: DataFrame, wanted: DataFrame, column: str = "doc_id") -> DataFrame:
+    """Inner join of the documents with rows that carry a doc_id, or of any rows by another column."""
+    return split_by_ids(docs, wanted, column)[0].join(wanted, column)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

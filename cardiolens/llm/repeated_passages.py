@@ -23,8 +23,9 @@ from cardiolens.llm.storage import documents, map_batches, settled, stored
 from cardiolens.llm.words import SPACES, Words, mix, pieces, split_words
 
 SIMILAR = 0.8
-RECALL = 0.98
-ROWS = 2
+RECALL = 0.95
+#: MinHash values in a band. Paragraphs have few shingles, so those that share one are few.
+ROWS = 1
 MIN_PASSAGE_WORDS = 50
 #: A paragraph begins at a word whose hash is the least among so many words on both sides.
 REACH = 6
@@ -97,19 +98,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def _runs(docs: DataFrame) -> DataFrame:
     """Repeated paragraphs, joined where they follow each other here (start, end) and in the other document."""
     signed = stored(signed_paragraphs(docs), "paragraphs")
-    names = [f"band{k}" for k in range(N_BANDS)]
-    different = stored(signed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                                 *[F.max(name).alias(name) for name in names]), "different")
-    rows = different.select(F.col("key").alias("id"), F.explode(F.array_distinct(F.array(*names))).alias("key"))
+    bands = signed.select(F.col("key").alias("id"), F.explode(F.array(*[f"band{k}" for k in range(N_BANDS)])).alias("key"))
+    # Few bands hold different paragraphs; only their rows go on.
+    mixed = stored(bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key"), "mixed-bands")
+    rows = stored(with_ids(bands, mixed, "key").distinct(), "shared-bands")
     pairs = stored(colliding_pairs(rows), "pairs")
-    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("key").join(signed.select("key", "doc_id", "at", "n_words"), "key")
+    texts = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("key"), "compared")
+    wanted = stored(with_ids(signed.select("key", "doc_id", "at", "n_words"), texts, "key")
                     .groupBy("key").agg(F.min(F.struct("doc_id", "at", "n_words")).alias("place"))
                     .groupBy("place.doc_id").agg(F.collect_list(F.struct("place.at", "place.n_words", "key")).alias("wanted")), "wanted")
     roots = similar_groups(rows, pairs, stored(_bodies(with_ids(docs, wanted)), "bodies"), SIMILAR)
-    member = stored(different.join(roots.toDF("key", "root"), "key", "left")
+    member = stored(signed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .join(roots.toDF("key", "root"), "key", "left").filter("low < high or root is not null")
                     .select("key", F.coalesce("root", "key").alias("class_id"), "low", "high"), "members")
     classes = member.groupBy("class_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high").select("class_id")
-    found = stored(signed.select("doc_id", "at", "n_words", "key").join(member.join(classes, "class_id").select("key", "class_id"), "key")
+    repeated = stored(member.join(classes, "class_id").select("key", "class_id"), "repeated-keys")
+    found = stored(with_ids(signed.select("doc_id", "at", "n_words", "key"), repeated, "key")
                    .select("doc_id", "at", (F.col("at") + F.col("n_words")).alias("end"), "class_id"), "repeated")
     place = F.struct("doc_id", "at", "end")
     ends = found.groupBy("class_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
