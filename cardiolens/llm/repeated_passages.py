@@ -24,8 +24,8 @@ from cardiolens.llm.words import SPACES, Words, mix, pieces, split_words
 
 SIMILAR = 0.8
 RECALL = 0.95
-#: MinHash values in a band. Paragraphs have few shingles, so those that share one are few.
-ROWS = 1
+#: MinHash values in a band. With one, all paragraphs that share a common phrase would meet.
+ROWS = 2
 MIN_PASSAGE_WORDS = 50
 #: A paragraph begins at a word whose hash is the least among so many words on both sides.
 REACH = 6
