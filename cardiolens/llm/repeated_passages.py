@@ -132,10 +132,12 @@ def _runs(docs: DataFrame) -> DataFrame:
 def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Runs with the equal words before and after them, joined over small gaps, if they are long enough."""
     run = ["doc_id", "other_doc_id", "kept", "start", "end"]
-    edges = stored(runs.select(*run, F.explode(F.array(
-        F.struct(F.lit(True).alias("before"), F.col("start").alias("at"), F.col("other_start").alias("other_at")),
-        F.struct(F.lit(False).alias("before"), F.col("end").alias("at"), F.col("other_end").alias("other_at")))).alias("edge"))
-        .select(*run, "edge.*"), "edges")
+    # Similar paragraphs may be cut a word apart, so each end is also compared at the place that the other end points to.
+    edges = stored(runs.select(*run, F.explode(F.array_distinct(F.array(*[
+        F.struct(F.lit(before).alias("before"), F.col(at).alias("at"), F.expr(other).alias("other_at")) for before, at, other in (
+            (True, "start", "other_start"), (True, "start", "other_end - end + start"),
+            (False, "end", "other_end"), (False, "end", "other_start + end - start"))]))).alias("edge"))
+        .select(*run, "edge.*").filter("other_at >= 0"), "edges")
     places = edges.select("doc_id", "before", "at").union(edges.select("other_doc_id", "before", "other_at")).distinct()
     wanted = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "before")).alias("wanted")), "edge-places")
     around = stored(_surroundings(with_ids(docs, wanted)).dropDuplicates(["doc_id", "at", "before"]), "surroundings")
@@ -144,8 +146,8 @@ def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
     equal = F.when(differs > 0, differs - 1).otherwise(F.size("words"))
     grown = (edges.join(around, ["doc_id", "at", "before"]).join(other, ["other_doc_id", "other_at", "before"])
              .withColumn("equal", equal).groupBy(*run)
-             .agg((F.col("start") - F.sum(F.when(F.col("before"), F.col("equal")).otherwise(0))).alias("from"),
-                  (F.col("end") + F.sum(F.when(F.col("before"), 0).otherwise(F.col("equal")))).alias("to"))
+             .agg((F.col("start") - F.max(F.when(F.col("before"), F.col("equal")).otherwise(0))).alias("from"),
+                  (F.col("end") + F.max(F.when(F.col("before"), 0).otherwise(F.col("equal")))).alias("to"))
              .select("doc_id", "other_doc_id", "kept", "from", "to"))
     line = Window.partitionBy("doc_id", "other_doc_id", "kept").orderBy("from", "to")
     so_far = F.max("to").over(line.rowsBetween(Window.unboundedPreceding, -1))
