@@ -23,16 +23,22 @@ from cardiolens.llm.words import PLAIN, Words, mix, ngrams, pieces, split_words
 from cardiolens.sources.tables import read_table
 
 SEED_WORDS = 4
+#: Words of a section, and between the starts of two. Any 50 words in a row lie half or more of a section deep in one.
+SECTION, STRIDE = 100, 50
 BLOCK_CHARS = 20_000_000
 MATCH, OTHER, GAP = 2, -1, -1
-#: Least alignment score, as a share of what the whole item would score.
+#: Least alignment score, as a share of what the whole section would score.
 MIN_SCORE = 0.5
 CELLS = 2_000_000
 
 
 class Items(NamedTuple):
-    """Words of the benchmark items, their seeds sorted by hash with item and place, and sorted keys of each item's words."""
+    """Words of the items' sections, their seeds sorted by hash with section and place, and sorted keys of each section's words.
 
+    ``owner`` is the item that each section belongs to; an item of up to 100 words is one section.
+    """
+
+    owner: np.ndarray
     words: np.ndarray
     first: np.ndarray
     seeds: np.ndarray
@@ -48,10 +54,17 @@ def word_keys(item: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def read_items(texts: list[str | None]) -> Items:
     words = split_words(pa.array(texts, pa.large_string()), lower=True, inside=PLAIN)
+    size = words.counts()
+    sections = 1 + np.maximum(0, -(-(size - SECTION) // STRIDE))
+    owner = np.repeat(np.arange(len(size)), sections)
+    # The last section ends with its item.
+    skip = np.minimum(ranges(np.zeros_like(sections), sections) * STRIDE, np.maximum(size - SECTION, 0)[owner])
+    length = np.minimum(size, SECTION)[owner]
+    words = words._replace(hash=words.hash[ranges(words.first[owner] + skip, length)], first=np.concatenate(([0], np.cumsum(length))))
     seeds, at = ngrams(words, SEED_WORDS)
     order = np.argsort(seeds, kind="stable")
     item = words.text_of_word()[at]
-    return Items(words.hash, words.first, seeds[order], item[order], (at - words.first[item])[order],
+    return Items(owner, words.hash, words.first, seeds[order], item[order], (at - words.first[item])[order],
                  np.unique(word_keys(words.text_of_word(), words.hash)))
 
 
@@ -129,6 +142,7 @@ def find_passages(words: Words, items: Items) -> dict[str, np.ndarray]:
         _, back = align([q[::-1] for q in queries], [w[:e + 1][::-1] for w, e in zip(windows, end)])
         start[some] = last[some] - back
         at = to
+    item = items.owner[item]
     good = np.flatnonzero(score >= MIN_SCORE)
     good = good[np.lexsort((start[good], -score[good], item[good], text[good]))]
     pairs = np.stack([text[good], item[good]])
@@ -140,9 +154,10 @@ def find_passages(words: Words, items: Items) -> dict[str, np.ndarray]:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document (doc_id, text) that holds a benchmark item (item_id, text), with each such item.
 
-    One row for each pair: the alignment score, from 0.5 to 1 for a whole copy, and the first
-    and last word of the best passage, counted in letters-and-digits words from 0. Null or
-    empty texts, and items of fewer than four words, match nothing.
+    One row for each pair: the alignment score of the item's best section, from 0.5 to 1 for a
+    whole copy, and the first and last word of the passage that matches it, counted in
+    letters-and-digits words from 0. Null or empty texts, and items of fewer than four words,
+    match nothing: such short items are everyday phrases.
     """
     spark = docs.sparkSession
     benchmark = benchmark.select(F.col("item_id").cast("long"), "text").filter(F.col("text").isNotNull())

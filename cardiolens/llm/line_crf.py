@@ -19,7 +19,7 @@ from cardiolens.llm.storage import documents, map_batches
 from cardiolens.llm.words import pieces, split_lines, split_words
 from cardiolens.sources.tables import read_table
 
-#: About this many labelled documents train the field, each with at most this many lines.
+#: About this many labelled documents train the field, each with at most this many lines in a row, from anywhere in it.
 TRAINING_DOCUMENTS = 4000
 TRAINING_LINES = 64
 THRESHOLD = 0.3
@@ -144,7 +144,8 @@ def first_of(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndar
 def train(docs: DataFrame, labels: DataFrame) -> Field:
     """Fit the field on a bounded sample of labelled documents (doc_id, text) and (doc_id, quality).
 
-    The sample is picked by a hash of the id; only line features reach the driver. Rows
+    The sample is picked by a hash of the id, and so is the place of the lines taken from a long
+    document. Only line features reach the driver. Null texts count as one empty line; rows
     without an id or a label take no part.
     """
     labels = labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
@@ -156,11 +157,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Field:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             rows, _, first = line_features(piece.column(0))
+            spare = np.maximum(np.diff(first) - TRAINING_LINES, 0)
+            begin = first[:-1] + piece.column(2).to_numpy() % (spare + 1)
             yield pa.RecordBatch.from_pydict({
-                "rows": pa.array([rows[a:min(b, a + TRAINING_LINES)].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
+                "rows": pa.array([rows[a:min(b, a + TRAINING_LINES)].tobytes() for a, b in zip(begin, first[1:])], pa.binary()),
                 "good": piece.column(1)})
 
-    sample = (docs.join(chosen, "doc_id").select("text", (F.col("quality") == 1).alias("good"))
+    sample = (docs.join(chosen, "doc_id").select("text", (F.col("quality") == 1).alias("good"), F.crc32(F.col("doc_id").cast("string")).alias("place"))
               .transform(map_batches, features, "rows binary, good boolean").toPandas())
     if sample.empty:
         return Field(np.eye(1, 3 * N_FEATURES)[0], np.zeros((2, 2)))
@@ -176,7 +179,7 @@ def text_scores(texts: pa.Array, field: Field) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, field: Field) -> DataFrame:
-    """Quality between 0 and 1 of every document (doc_id, text); 1 is good."""
+    """Quality between 0 and 1 of every document (doc_id, text); 1 is good. Null and empty texts are scored as one empty line."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

@@ -210,6 +210,16 @@ def test_edited_benchmark_items_are_found_in_many_documents(spark):
     assert {r["doc_id"] for r in decontaminate.contaminated(frame(spark, texts), items).collect()} == set(range(20))
 
 
+def test_long_parts_of_long_benchmark_items_are_found(spark):
+    """60 words from anywhere in an item of 700, and 30 words, which are too few."""
+    item = prose(90, 700).split()
+    texts = [prose(91 + i, 40) + " " + " ".join(item[a:a + 60]) + " " + prose(191 + i, 40) for i, a in enumerate(range(0, 641, 32))]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, prose(300, 101))], "item_id long, text string")
+    found = decontaminate.contaminated(frame(spark, [*texts, " ".join(item[200:230]), " ".join(item)]), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 1) for i in range(len(texts))] + [(len(texts) + 1, 1)]
+    assert all(r["first_word"] <= 45 and r["last_word"] >= 85 for r in found if r["doc_id"] < len(texts))
+
+
 def test_token_codes_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**32, 3000, dtype=np.uint32) >> np.arange(3000, dtype=np.uint32) % 32
     codes = token_codes.pack(ids)
@@ -286,6 +296,36 @@ def test_quotes_link_replies(spark):
     assert found[3]["text"] == "Fine."
 
 
+def test_repeated_lines_link_to_their_latest_writer(spark):
+    rows = [(1, 1, "Lunch?"), (2, 2, "> Lunch?\nYes."), (3, 3, "Is the report done?"), (4, 4, "> Is the report done?\nYes.\nIt is on your desk."),
+            (5, 5, "> Yes.\nGood."), (6, 6, "> Yes. It is\n> on your desk.\nThanks."), (7, 7, "Yes."), (8, 8, ">> Lunch?\n> Yes.\nWhere?"),
+            (9, 9, "> Yes.\n> It is on your desk.\nYes.")]
+    messages = spark.createDataFrame(rows, "message_id long, sent long, text string").selectExpr("*", "'a' as scope")
+    found = {r["message_id"]: r["parent_id"] for r in quote_threads.conversations(messages).collect()}
+    assert found == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: 4, 7: None, 8: 7, 9: 4}
+
+
+def test_writers_match_brute_force(spark):
+    """Few different passages and many messages, so that one passage spans several slices."""
+    pick = random.Random(5)
+    rows = [(i, pick.choice("ab"), pick.randint(0, 150), pick.randint(0, 1), pick.choice([1, 1, 1, 1, 2, 3])) for i in range(600)]
+    found = spark.createDataFrame([(i, s, t, level, level == 0, h, 5) for i, s, t, level, h in rows],
+                                  "message_id long, scope string, sent long, level int, written boolean, hash long, size int")
+    wanted = {}
+    for i, s, t, level, h in rows:
+        earlier = [(u, j) for j, other, u, own, g in rows if own == 0 and (other, g) == (s, h) and (u, j) < (t, i)]
+        if level and earlier:
+            wanted[i] = max(earlier)[1]
+    assert {r["message_id"]: r["writer"]["message_id"] for r in quote_threads.with_writers(found).collect()} == wanted
+
+
+def test_own_text_stays_as_written(spark):
+    own = "Hello,\n\n    an indented line\nOn page 4 the author wrote:\nnothing of note.\n"
+    text = "On Monday Ann wrote:\n\n> On page 4 the author wrote:\n>> Older\n> Newer\n" + own
+    messages = spark.createDataFrame([(1, "a", 1, text)], "message_id long, scope string, sent long, text string")
+    assert quote_threads.conversations(messages).first()["text"] == "\n" + own
+
+
 def test_empty_tables(spark, scratch):
     docs = frame(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
