@@ -108,8 +108,12 @@ def stream_null_audit(rows: DataFrame, table_dir: str, checkpoint: str,
               .groupBy("column_name", "data_type")
               .agg(F.sum("is_null").alias("null_count"), F.sum("is_nan").alias("nan_count")))
 
+    columns = [(f.name, f.dataType.simpleString()) for f in rows.schema.fields]
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_snapshot(batch, table_dir)
+        # Columns of a table without rows have counts too: zero.
+        every = batch.sparkSession.createDataFrame(columns, "column_name string, data_type string")
+        write_snapshot(every.join(batch, ["column_name", "data_type"], "left").fillna(0), table_dir)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -90,6 +90,14 @@ def test_null_audit_stream_counts_once(spark, small_dir, scratch):
     assert got == want
 
 
+def test_null_audit_stream_of_an_empty_table(spark, small_dir, scratch):
+    exams = read_table(spark, small_dir, "heart_exams")
+    exams.limit(0).write.parquet(f"{scratch}/landing")
+    jobs.stream_null_audit(_stream(spark, f"{scratch}/landing", exams.schema), f"{scratch}/audit", f"{scratch}/ckpt")
+    got = read_snapshot(spark, f"{scratch}/audit").collect()
+    assert sorted(r.column_name for r in got) == sorted(exams.columns) and all(r.null_count == r.nan_count == 0 for r in got)
+
+
 def test_site_daily_stream_drops_copies_keeps_late(spark, small_dir, scratch):
     requests = read_table(spark, small_dir, "scoring_requests")
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/ckpt"
