@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardiolens.operators import models as mdl
+from cardiolens.operators import neighbours
 from cardiolens.plans import estimates, modelling, risks
 from cardiolens.plans.cohort import CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MEASURE_COLUMNS
 
@@ -87,3 +88,39 @@ def test_hidden_measurements_are_estimated_better_than_by_the_mean(spark, small_
 def test_every_missing_measurement_has_an_estimate(spark, odd_dir):
     found = estimates.missing_measurement_estimates(spark, odd_dir).toPandas()
     assert len(found) and found["estimate"].notna().all() and not found.duplicated([KEY, "column_name"]).any()
+
+
+def by_distance(points, ids, query, k):
+    distance = np.sqrt(((points - query)**2).sum(axis=1))
+    order = np.lexsort((ids, distance))[:k]
+    return list(zip(ids[order].tolist(), distance[order].round(9).tolist()))
+
+
+def test_similar_exams_match_all_distances(spark, small_dir):
+    rows = modelling.feature_vectors(spark, small_dir).toPandas()
+    points, ids = np.array(rows["features"].tolist()), rows[KEY].to_numpy()
+    targets = dict(zip(ids, rows["label"]))
+    found = {}
+    for r in risks.request_similar_exams(spark, small_dir).orderBy("request_id", "position").collect():
+        found.setdefault(r["request_id"], []).append((r[KEY], round(r["distance"], 9)))
+        assert r["position"] == len(found[r["request_id"]]) and r["target"] == targets[r[KEY]]
+    asked = modelling.fitted_features(spark, small_dir).transform(risks.measured_requests(spark, small_dir)).select("request_id", "features").collect()
+    assert len(asked) == len(found) > 0
+    for r in asked:
+        assert found[r["request_id"]] == by_distance(points, ids, r["features"].toArray(), 10)
+
+
+@pytest.mark.parametrize("rows, k", [(900, 3), (2, 3), (0, 3)])
+def test_nearest_rows_in_small_cells(spark, monkeypatch, rows, k):
+    """Many cells, shared out over tasks; a third of all rows and queries lie on one point."""
+    for name, value in (("CELL_ROWS", 20), ("TASK_ROWS", 7), ("TASK_QUERIES", 5)):
+        monkeypatch.setattr(neighbours, name, value)
+    pick = np.random.default_rng(4)
+    points, asked = (np.where(np.arange(n)[:, None] % 3 == 0, 1.0, pick.integers(0, 9, (n, 4)) / 2) for n in (rows, 60))
+    known = spark.createDataFrame([(i, i % 5, p.tolist()) for i, p in enumerate(points)], "row_id long, label int, features array<double>")
+    queries = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(asked)], "query_id long, features array<double>")
+    found = {i: [] for i in range(60)}
+    for r in neighbours.nearest_rows(queries, known, k).orderBy("query_id", "position").collect():
+        found[r["query_id"]].append((r["row_id"], round(r["distance"], 9)))
+        assert r["label"] == r["row_id"] % 5
+    assert found == {i: by_distance(points, np.arange(rows), p, k) for i, p in enumerate(asked)}
