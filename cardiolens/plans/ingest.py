@@ -13,10 +13,10 @@ from cardiolens.sources.tables import read_latest_table, read_table, upsert_late
 
 def exam_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed CSV lines into the exam store table and return the stored rows."""
-    store = output_dir(spark, "tables", f"exam_store_{folder_tag(folder)}")
-    quarantine = output_dir(spark, "tables", f"exam_store_quarantine_{folder_tag(folder)}")
+    store = output_dir(spark, "tables", f"exam_lines_{folder_tag(folder)}")
+    quarantine = output_dir(spark, "tables", f"exam_lines_quarantine_{folder_tag(folder)}")
     load_intake(read_table(spark, folder, "intake_lines"), store, quarantine)
-    return spark.read.schema(intake.ACCEPTED_SCHEMA).parquet(store)
+    return spark.read.schema(intake.ACCEPTED_SCHEMA).parquet(store).select(*intake.ACCEPTED_COLUMNS)
 
 
 def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,9 @@ from cardiolens.operators.evaluation import counts_below
 from cardiolens.operators.versions import with_position, with_valid_to
 from cardiolens.plans.cohort import (
     CODE_COLUMNS, MEASURE_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC, clean_cohort, exams, latest_targets)
-from cardiolens.session import checkpoint_root, folder_tag, run_dir
-from cardiolens.sources.tables import latest_by_key, read_back, read_table, write_snapshot
+from cardiolens.plans.quality import write_checked
+from cardiolens.session import checkpoint_root
+from cardiolens.sources.tables import latest_by_key, read_table
 
 MODEL = "model_name"
 CLASSES = 5
@@ -215,13 +216,10 @@ def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_log_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validate each logged prediction; the first failing check is its reason.
 
-    The checked log rows are written once, partitioned by status, so the
-    ``quarantined`` part is the quarantine table monitoring jobs can skip.
+    Valid and quarantined rows become tables of their own, so monitoring can read the valid ones only.
     """
     checked = validate_predictions(prediction_log(spark, folder), keep_row=True)
-    snapshot = write_snapshot(checked, run_dir(spark, "tables", f"prediction_log_validation_{folder_tag(folder)}"),
-                              partition_by=["status"])
-    return read_back(checked, snapshot).select("pred_id", "status", "reason")
+    return write_checked(checked, "prediction_validation", folder).select("pred_id", "status", "reason")
 
 
 def validate_predictions(log: DataFrame, keep_row: bool = False) -> DataFrame:

@@ -11,8 +11,8 @@ from cardiolens.operators import cleaning, profiling
 from cardiolens.plans.cohort import (
     CLINICAL_COLUMNS, CODE_COLUMNS, COHORT_COLUMNS, KEY, MEASURE_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC,
     TARGET, VERSION, code_domains, cohort_filter, exams, latest_versions, with_canonical_codes)
-from cardiolens.session import folder_tag, run_dir
-from cardiolens.sources.tables import read_back, read_table, write_snapshot
+from cardiolens.session import folder_tag, output_dir
+from cardiolens.sources.tables import read_back, read_table, write_split
 
 CLINICAL_WITH_TARGET = CLINICAL_COLUMNS + (TARGET,)
 
@@ -165,11 +165,14 @@ def site_profile(spark: SparkSession, folder: str) -> DataFrame:
         "site_id", "site_code", "records", "complete", "mean_age", "mean_chol", "disease_share")
 
 
-def _write_checked(spark: SparkSession, df: DataFrame, name: str, folder: str) -> DataFrame:
-    """Write checked rows once, split by status; the quarantined part is the quarantine table."""
-    table = run_dir(spark, "tables", f"{name}_{folder_tag(folder)}")
-    snapshot = write_snapshot(df, table, partition_by=["status"])
-    return read_back(df, snapshot)
+def checked_tables(spark: SparkSession, name: str, folder: str) -> dict[str, str]:
+    """Where the valid and the quarantined rows of a check lie, each a table that later jobs read."""
+    return {status: output_dir(spark, "tables", f"{name}_{status}_{folder_tag(folder)}") for status in ("valid", "quarantined")}
+
+
+def write_checked(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Publish the valid and the quarantined rows as two tables and return all of them."""
+    return read_back(df, write_split(df, "status", checked_tables(df.sparkSession, name, folder)))
 
 
 def exam_validation(exam_rows: DataFrame, domains) -> DataFrame:
@@ -200,11 +203,11 @@ def exam_validation(exam_rows: DataFrame, domains) -> DataFrame:
 def exam_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and quarantined current exam records, with reason and failing columns.
 
-    The checked rows are written once, partitioned by status: the ``valid`` part is the
-    curated table and the ``quarantined`` part the quarantine table.
+    The valid ones become the curated table and the others the quarantine table, both of which
+    last as long as the output folder.
     """
     checked = exam_validation(exams(spark, folder), code_domains(spark, folder))
-    stored = _write_checked(spark, checked, "exam_validation", folder)
+    stored = write_checked(checked, "exam_validation", folder)
     return stored.select(KEY, "status", "reason", "bad_columns")
 
 
@@ -230,7 +233,7 @@ def scoring_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Requests checked before scoring, quarantined ones written with their reason."""
     checked = request_validation(read_table(spark, folder, "scoring_requests"),
                                  code_domains(spark, folder))
-    stored = _write_checked(spark, checked, "request_validation", folder)
+    stored = write_checked(checked, "request_validation", folder)
     return stored.select("request_id", "status", "reason")
 
 

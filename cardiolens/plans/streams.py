@@ -40,9 +40,9 @@ def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_exam_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed CSV lines into the exam store; return the stored rows."""
-    sink, ckpt = _dirs(spark, folder, "intake")
+    sink, ckpt = _dirs(spark, folder, "exam_lines")
     jobs.stream_intake(_source(spark, folder, "intake_lines"), sink, f"{sink}_quarantine", ckpt)
-    return spark.read.parquet(sink).select(*intake.ACCEPTED_COLUMNS)
+    return spark.read.schema(intake.ACCEPTED_SCHEMA).parquet(sink).select(*intake.ACCEPTED_COLUMNS)
 
 
 def stream_curated_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that appears whole: write a sibling, then rename it.
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardiolens.session import list_names, read_text, write_text
+from cardiolens.session import list_names, make_folder, read_text, write_text
 
 POINTER_PREFIX = "_snapshot_pointer-"
+#: Folders of a table that takes up only new keys.
+KEY_FOLDERS = 256
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,10 +76,27 @@ def content_tag(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()
 
 
-def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Read the current snapshot of a table written by :func:`write_snapshot`."""
+def read_snapshot(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame | None:
+    """Read the current snapshot of a table written by :func:`write_snapshot` or :func:`write_split`.
+
+    ``schema`` is needed only where the table may hold no rows at all.
+    """
     parts = published(spark, table_dir)
-    return spark.read.parquet(*parts) if parts else None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*parts) if parts else None
+
+
+def write_split(df: DataFrame, column: str, tables: dict[str, str]) -> str:
+    """Write rows once and show those of each value of ``column`` as a table of its own.
+
+    ``tables`` names the table folder of each value. The path of all rows together is returned.
+    """
+    spark = df.sparkSession
+    snapshot = _write_part(df, next(iter(tables.values())), [column])
+    for value, table_dir in tables.items():
+        own = f"{snapshot}/{column}={value}"
+        make_folder(spark, own)
+        publish(spark, table_dir, [own])
+    return snapshot
 
 
 def latest_by_key(df: DataFrame, key, order: str) -> DataFrame:
@@ -129,20 +148,33 @@ def read_latest_table(spark: SparkSession, table_dir: str, key, order: str,
 def append_new_keys(df: DataFrame, table_dir: str, keys: list[str], unique: bool = False) -> None:
     """Append only rows whose key is not yet in the table, so re-running adds no copies.
 
-    ``unique`` declares the rows already unique per key, which skips their own dedupe.
+    The table is split into ``KEY_FOLDERS`` folders by the hash of the first key column, and only
+    the folders that the new rows belong to are read. Readers select the columns they want, as
+    ``key_folder`` is one more. ``unique`` declares the rows already unique per key, which skips
+    their own dedupe.
     """
     spark = df.sparkSession
-    fresh = df if unique else df.dropDuplicates(keys)
+    fresh = (df if unique else df.dropDuplicates(keys)).withColumn("key_folder", F.pmod(F.xxhash64(keys[0]), F.lit(KEY_FOLDERS)).cast("int"))
     if has_data(spark, table_dir):
-        existing = spark.read.parquet(table_dir).select(*keys)
-        fresh = fresh.join(existing, on=keys, how="left_anti")
+        fresh = fresh.join(known_keys(fresh, table_dir, keys), on=keys, how="left_anti")
         staging = f"{table_dir.rstrip('/')}_staging/{uuid.uuid4().hex[:16]}"
         fresh.write.mode("errorifexists").parquet(staging)
         if has_data(spark, staging):
-            spark.read.parquet(staging).write.mode("append").parquet(table_dir)
+            _append_to_folders(read_back(fresh, staging), table_dir)
         delete_own(spark, staging)
     else:
-        fresh.write.mode("append").parquet(table_dir)
+        _append_to_folders(fresh, table_dir)
+
+
+def known_keys(fresh: DataFrame, table_dir: str, keys: list[str]) -> DataFrame:
+    """Keys of the table in the folders that the new rows belong to."""
+    touched = [r["key_folder"] for r in fresh.select("key_folder").distinct().collect()]
+    return fresh.sparkSession.read.parquet(table_dir).filter(F.col("key_folder").isin(touched)).select(*keys)
+
+
+def _append_to_folders(df: DataFrame, table_dir: str) -> None:
+    # Few files for each folder, and several for one with many rows.
+    df.hint("rebalance", F.col("key_folder")).write.mode("append").partitionBy("key_folder").parquet(table_dir)
 
 
 def has_data(spark: SparkSession, table_dir: str) -> bool:

@@ -8,10 +8,11 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from cardiolens.plans import monitoring, quality
 from cardiolens.plans.ingest import load_intake
 from cardiolens.sources import intake
 from cardiolens.sources.tables import (
-    append_new_keys, latest_by_key, read_latest_table, read_snapshot, upsert_latest, write_snapshot)
+    KEY_FOLDERS, append_new_keys, known_keys, latest_by_key, read_latest_table, read_snapshot, upsert_latest, write_snapshot, write_split)
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -80,6 +81,29 @@ def test_append_new_keys_is_idempotent(spark, scratch):
     assert spark.read.parquet(table).count() == 2
 
 
+def test_appends_read_only_the_folders_of_their_keys(spark, scratch):
+    rows = spark.range(400).selectExpr("concat('f', id div 2) as file_name", "cast(id % 2 as int) as line_no")
+    append_new_keys(rows, f"{scratch}/store", ["file_name", "line_no"])
+    new = spark.createDataFrame([("f7", 1), ("f7", 2)], "file_name string, line_no int").selectExpr("*", f"cast(pmod(xxhash64(file_name), {KEY_FOLDERS}) as int) as key_folder")
+    known = known_keys(new, f"{scratch}/store", ["file_name", "line_no"])
+    own = new.first()["key_folder"]
+    assert {(r["file_name"], r["line_no"]) for r in known.collect()} == {
+        (r["file_name"], r["line_no"]) for r in rows.filter(f"pmod(xxhash64(file_name), {KEY_FOLDERS}) = {own}").collect()}
+    assert known.count() < 20 and "PartitionFilters: [isnotnull(key_folder" in known._jdf.queryExecution().toString()
+    append_new_keys(new.drop("key_folder"), f"{scratch}/store", ["file_name", "line_no"])
+    assert spark.read.parquet(f"{scratch}/store").count() == 401
+
+
+def test_split_tables(spark, scratch):
+    rows = spark.createDataFrame([(1, "valid", None), (2, "quarantined", "missing"), (3, "valid", None)], "id long, status string, reason string")
+    tables = {"valid": f"{scratch}/good", "quarantined": f"{scratch}/bad"}
+    assert spark.read.parquet(write_split(rows, "status", tables)).count() == 3
+    assert [tuple(r) for r in read_snapshot(spark, tables["quarantined"]).collect()] == [(2, "missing")]
+    write_split(rows.filter("id = 3"), "status", tables)
+    assert [r["id"] for r in read_snapshot(spark, tables["valid"]).collect()] == [3]
+    assert read_snapshot(spark, tables["quarantined"], rows.drop("status").schema).count() == 0
+
+
 # Made-up landed lines covering every kind of line the loader must recognise.
 LINES = [
     ("a.csv", 1, "﻿age,sex,cp,trestbps,chol,fbs,restecg,thalach,exang,oldpeak,slope,ca,thal,num\r"),
@@ -133,3 +157,15 @@ def test_csv_ingest_reads_fixed_schema(spark, scratch):
         fh.write("age,sex,ca\n63.0, 1,?\n41,0 ,2\n")
     df = csv_ingest(spark, path, "age double, sex int, ca int")
     assert [tuple(r) for r in df.orderBy("age").collect()] == [(41.0, 0, 2), (63.0, 1, None)]
+
+
+@pytest.mark.parametrize("check, name", [(quality.exam_validation_quarantine, "exam_validation"), (quality.scoring_request_validation, "request_validation"),
+                                         (monitoring.prediction_log_validation, "prediction_validation")])
+def test_quarantined_rows_are_a_table_of_their_own(spark, odd_dir, check, name):
+    found = check(spark, odd_dir)
+    key = found.columns[0]
+    counts = {r["status"]: r["count"] for r in found.groupBy("status").count().collect()}
+    tables = {s: read_snapshot(spark, path) for s, path in quality.checked_tables(spark, name, odd_dir).items()}
+    assert counts == {s: rows.count() for s, rows in tables.items()} and min(counts.values()) > 0
+    assert tables["valid"].filter("reason is not null").isEmpty() and tables["quarantined"].filter("reason is null").isEmpty()
+    assert len(tables["quarantined"].columns) > len(found.columns) and key in tables["quarantined"].columns
