@@ -177,15 +177,21 @@ def read_codes(row: dict) -> Codes:
                  [np.frombuffer(x, np.int64) for x in row["ranks"]])
 
 
+def placed_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the files, with the number of ids in all parts before their own."""
+    files = spark.read.schema(SCHEMA).parquet(path)
+    sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
+    # One row for each partition of the writing job, so the broadcast side stays small.
+    return files.join(F.broadcast(before), "part")
+
+
 def document_index(spark: SparkSession, path: str) -> DataFrame:
     """Read the files back: per document its first token's position, length and checksum.
 
     The position counts the ids of all documents before it. ``ids_crc32`` is the CRC-32 of
     its ids as little-endian unsigned 32-bit integers.
     """
-    files = spark.read.schema(SCHEMA).parquet(path)
-    sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,9 +206,25 @@ def document_index(spark: SparkSession, path: str) -> DataFrame:
                     "start": end - lengths + row["first_token"] + row["part_start"],
                     "n_tokens": lengths, "ids_crc32": pa.array(sums, pa.int64())})
 
-    # One row for each partition of the writing job, so the broadcast side stays small.
-    return (files.join(F.broadcast(before), "part")
-            .transform(map_batches, read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    return placed_codes(spark, path).transform(map_batches, read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def tokens_at(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The ids at positions ``start`` up to ``stop`` of all ids in the files (position, id).
+
+    Only the codes of these positions are unpacked; positions beyond the last id give no row.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                first = row["part_start"] + row["first_token"]
+                a, b = max(start - first, 0), min(stop - first, row["n_tokens"])
+                yield pa.RecordBatch.from_pydict({"position": first + np.arange(a, b), "id": unpack(read_codes(row), a, b).astype(np.int64)})
+
+    first = F.col("part_start") + F.col("first_token")
+    return (placed_codes(spark, path).filter((first < stop) & (first + F.col("n_tokens") > start))
+            .transform(map_batches, read, "position long, id long"))
 
 
 def token_files(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -239,6 +239,10 @@ def test_token_files_hold_the_tokenizer_ids(spark, scratch):
         ids = [*tokenizer.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, 0]
         assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    every = [i for t in texts for i in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]]
+    for a, b in ((0, 1), (3, 90), (start - 2, start + 5), (start, start + 1)):
+        found = token_codes.tokens_at(spark, f"{scratch}/codes", a, b).orderBy("position").collect()
+        assert [tuple(r) for r in found] == list(enumerate(every))[a:b]
 
 
 def test_pieces_equal_the_library(spark):
