@@ -108,12 +108,14 @@ def stream_null_audit(rows: DataFrame, table_dir: str, checkpoint: str,
               .groupBy("column_name", "data_type")
               .agg(F.sum("is_null").alias("null_count"), F.sum("is_nan").alias("nan_count")))
 
-    columns = [(f.name, f.dataType.simpleString()) for f in rows.schema.fields]
+    columns = [(f.name, f.dataType.simpleString(), 0, 0) for f in rows.schema.fields]
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        # Columns of a table without rows have counts too: zero.
-        every = batch.sparkSession.createDataFrame(columns, "column_name string, data_type string")
-        write_snapshot(every.join(batch, ["column_name", "data_type"], "left").fillna(0), table_dir)
+        # Columns of a table without rows have counts too: zero. They are added to the batch, as a join
+        # would skip its empty partitions, whose state must be kept as well.
+        zeros = batch.sparkSession.createDataFrame(columns, batch.schema)
+        write_snapshot(batch.union(zeros).groupBy("column_name", "data_type").agg(
+            F.sum("null_count").alias("null_count"), F.sum("nan_count").alias("nan_count")), table_dir)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

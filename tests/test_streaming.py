@@ -98,6 +98,21 @@ def test_null_audit_stream_of_an_empty_table(spark, small_dir, scratch):
     assert sorted(r.column_name for r in got) == sorted(exams.columns) and all(r.null_count == r.nan_count == 0 for r in got)
 
 
+def test_null_audit_stream_of_fewer_columns_than_partitions(spark, scratch):
+    landing, broadcast = f"{scratch}/landing", "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        for rows in ([(1, None), (None, float("nan"))], [(None, 2.0)]):
+            df = spark.createDataFrame(rows, "a long, b double")
+            df.write.mode("append").parquet(landing)
+            jobs.stream_null_audit(_stream(spark, landing, df.schema), f"{scratch}/audit", f"{scratch}/ckpt")
+    finally:
+        spark.conf.set(broadcast, before)
+    got = {tuple(r) for r in read_snapshot(spark, f"{scratch}/audit").collect()}
+    assert got == {("a", "bigint", 2, 0), ("b", "double", 1, 1)}
+
+
 def test_site_daily_stream_drops_copies_keeps_late(spark, small_dir, scratch):
     requests = read_table(spark, small_dir, "scoring_requests")
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/ckpt"
