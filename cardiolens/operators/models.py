@@ -1,21 +1,20 @@
-"""Classifiers, scoring, persistence and feature importances, all on MLlib."""
+"""Classifiers, scoring, persistence and feature importances, as MLlib stages."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, LogisticRegression, RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.operators.features import FeatureSpec, feature_stages, slot_names
+from cardiolens.operators.forest import Forest
 
 
-#: Split statistics that each tree-building task may hold. Forests depend on it where a
-#: level outgrows it, so it is the same on every machine.
+#: Split statistics that each task may hold while it builds a single tree.
 TREE_MEMORY_MB = 32
 
 
@@ -37,12 +36,9 @@ def decision_tree(max_depth: int = 6, seed: int = 42, features: str = "features"
 
 def random_forest(num_trees: int = 100, max_depth: int = 8, seed: int = 42,
                   subset: str = "sqrt", features: str = "features",
-                  label: str = "label") -> RandomForestClassifier:
-    """Bagged Gini trees on bootstrap samples, sqrt(slots) tried per split."""
-    return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=num_trees,
-                                  maxDepth=max_depth, impurity="gini", seed=seed,
-                                  featureSubsetStrategy=subset, bootstrap=True,
-                                  maxMemoryInMB=TREE_MEMORY_MB)
+                  label: str = "label", key: str = "record_id") -> Forest:
+    """Bagged Gini trees on bootstrap samples, sqrt(slots) tried per split; ``key`` tells rows apart."""
+    return Forest(num_trees, max_depth, seed, subset, features, label, key)
 
 
 def train_pipeline(train: DataFrame, spec: FeatureSpec = FeatureSpec(),
@@ -93,7 +89,8 @@ def named_importances(spark: SparkSession, model: PipelineModel,
 
 
 def raw_feature_importances(df: DataFrame, predictors: Sequence[str], target: str,
-                            num_trees: int = 100, max_depth: int = 12, seed: int = 42) -> DataFrame:
+                            num_trees: int = 100, max_depth: int = 12, seed: int = 42,
+                            key: str = "record_id") -> DataFrame:
     """Rank raw numeric predictors with a forest on all rows: ``feature, importance, rank``.
 
     No encoding and no split: the predictors are assembled as they are and the label is
@@ -102,7 +99,7 @@ def raw_feature_importances(df: DataFrame, predictors: Sequence[str], target: st
     spark = df.sparkSession
     data = VectorAssembler(inputCols=list(predictors), outputCol="_x").transform(
         df.withColumn("_y", F.col(target).cast("double")))
-    forest = random_forest(num_trees, max_depth, seed, "sqrt", "_x", "_y").fit(data)
+    forest = random_forest(num_trees, max_depth, seed, "sqrt", "_x", "_y", key).fit(data)
     imp = forest.featureImportances.toArray().tolist()
     ranked = sorted(zip(predictors, imp), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
