@@ -15,7 +15,6 @@ from functools import reduce, wraps
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -303,15 +302,18 @@ def tree_depth_search(spark: SparkSession, folder: str, depths=(2, 4, 6, 8, 10,
     Folds are the keyed bucket modulo 3, so they do not depend on partitioning; feature
     stages are refitted inside every fold.
     """
-    train = _dealt(train_rows(spark, folder)).withColumn("fold", (F.col("bucket") % 3).cast("int"))
-    tree = mdl.decision_tree(seed=SEED)
-    grid = ParamGridBuilder().addGrid(tree.maxDepth, list(depths)).build()
-    cv = CrossValidator(estimator=Pipeline(stages=feature_stages(SPEC) + [tree]),
-                        estimatorParamMaps=grid,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        numFolds=3, foldCol="fold", parallelism=6, seed=SEED)
-    fitted = cv.fit(train)
-    scores = [(int(pm[tree.maxDepth]), float(m)) for pm, m in zip(grid, fitted.avgMetrics)]
+    train = train_rows(spark, folder).withColumn("fold", F.col("bucket") % 3)
+    accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
+    found = []
+    for fold in range(3):
+        others, held = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
+        features = Pipeline(stages=feature_stages(SPEC)).fit(others)
+        learn, test = (features.transform(rows).select(KEY, "features", "label") for rows in (others, held))
+        learn, test = _dealt(learn).persist(), test.persist()
+        found.append([accuracy.evaluate(mdl.decision_tree(depth, SEED).fit(learn).transform(test)) for depth in depths])
+        learn.unpersist()
+        test.unpersist()
+    scores = [(depth, sum(parts) / 3) for depth, parts in zip(depths, zip(*found))]
     best = sorted(scores, key=lambda t: (-t[1], t[0]))[0][0]
     return spark.createDataFrame([(d, m, d == best) for d, m in scores],
                                  "max_depth int, mean_accuracy double, chosen boolean")
