@@ -16,7 +16,7 @@ from functools import reduce, wraps
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens.functions.codes import canonical_code
@@ -28,12 +28,12 @@ from cardiolens.operators.features import FeatureSpec, feature_stages, slot_name
 from cardiolens.operators.splitting import keyed_split
 from cardiolens.operators.versions import with_position
 from cardiolens.plans.cohort import (
-    CLINICAL_COLUMNS, CODE_COLUMNS, KEY, MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET,
-    clean_cohort, exams)
+    CLINICAL_COLUMNS, CODE_COLUMNS, COHORT_COLUMNS, KEY, MODEL_CATEGORICAL, MODEL_NUMERIC, TARGET, VERSION,
+    clean_cohort, cohort_filter, exams, with_canonical_codes)
 from cardiolens.plans.monitoring import current_predictions
 from cardiolens.session import folder_tag, output_dir, run_dir
 from cardiolens.sources.intake import accepted_rows, classify_lines
-from cardiolens.sources.tables import content_tag, publish, published, read_back, read_table, write_snapshot
+from cardiolens.sources.tables import content_tag, latest_by_key, publish, published, read_back, read_table, write_snapshot
 
 SPEC = FeatureSpec(categorical=MODEL_CATEGORICAL, numeric=MODEL_NUMERIC, target=TARGET)
 MODEL_NAMES = ("LogisticRegression", "DecisionTree", "RandomForest")
@@ -237,8 +237,6 @@ def feature_slot_names(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
     """Training counts and index of each code of cp, thal and slope, plus the unknown index."""
-    from pyspark.sql import Window
-
     train = train_rows(spark, folder)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("code"))
                for c in SPEC.categorical]
@@ -461,18 +459,29 @@ def _fitted_on(train: DataFrame) -> PipelineModel:
     return PipelineModel(stages=[*features.stages, classifier])
 
 
+def yearly_versions(exam_rows: DataFrame) -> DataFrame:
+    """What the store held of each record at the end of each year, complete rows only.
+
+    A version counts from the year after ``loaded`` up to the year ``replaced``, or for good if that is null.
+    """
+    rows = exam_rows.select(*COHORT_COLUMNS).withColumn("loaded", F.year(utc_date(F.col(VERSION))))
+    later = F.lead("loaded").over(Window.partitionBy(KEY).orderBy("loaded"))
+    latest = latest_by_key(rows, [KEY, "loaded"], VERSION).withColumn("replaced", later).filter(cohort_filter())
+    return with_canonical_codes(latest).select(
+        KEY, F.year(utc_date(F.col("exam_ts"))).alias("year"), "loaded", "replaced", *MODEL_CATEGORICAL, *MODEL_NUMERIC, F.col(TARGET).cast("double").alias("label"))
+
+
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, a model trained on what the store held when it began, tested on that year's exams.
 
     Exams that the model was trained on are not tested. Years without training or test rows are left out.
     """
-    rows, runs = exams(spark, folder), run_dir(spark, "tables", f"backtest_{_tag(folder)}_{uuid.uuid4().hex[:8]}")
-    cohort = model_rows(rows).withColumn("year", F.year(utc_date(F.col("exam_ts"))))
-    cohort = read_back(cohort, write_snapshot(cohort, f"{runs}/cohort"))
+    versions = yearly_versions(exams(spark, folder))
+    versions = read_back(versions, write_snapshot(versions, run_dir(spark, "tables", f"backtest_{_tag(folder)}")))
+    cohort = versions.filter(F.col("replaced").isNull())
     found = []
     for year in sorted(r["year"] for r in cohort.select("year").distinct().collect()):
-        train = model_rows(rows.filter(F.year(utc_date(F.col("loaded_at"))) < year))
-        train = read_back(train, write_snapshot(train, f"{runs}/train-{year}"))
+        train = versions.filter((F.col("loaded") < year) & (F.col("replaced").isNull() | (F.col("replaced") >= year)))
         classes = train.groupBy("label").count().collect()
         test = cohort.filter(F.col("year") == year).join(train.select(KEY), KEY, "left_anti")
         if classes and not test.isEmpty():

@@ -145,3 +145,14 @@ def test_presence_auc_above_chance(spark, small_dir):
     row = modelling.presence_classifier_auc(spark, small_dir).first()
     assert row.n_test == modelling.test_rows(spark, small_dir).count()
     assert row.auc > 0.5 and 0.0 <= row.accuracy <= 1.0
+
+
+def test_yearly_versions_leave_out_later_corrections(spark):
+    """Made-up exams: record 1 is corrected two years later, record 2 twice in one year, record 3 becomes incomplete."""
+    loads = [(1, "2018-03-01", 50.0), (1, "2020-03-01", 51.0), (2, "2018-05-01", 60.0), (2, "2018-06-01", 61.0), (3, "2018-01-01", 70.0), (3, "2019-01-01", None)]
+    codes = ", ".join(f"'1' as {c}" for c in modelling.CODE_COLUMNS)
+    rows = spark.createDataFrame(loads, "record_id long, loaded string, age double").selectExpr(
+        "record_id", "timestamp(loaded) as loaded_at", "1 as site_id", "timestamp'2018-01-01' as exam_ts", "age", *codes.split(", "),
+        *[f"1D as {c}" for c in ("trestbps", "chol", "thalach", "oldpeak")], "0 as target")
+    found = {(r["record_id"], r["loaded"], r["replaced"], r["age"]) for r in modelling.yearly_versions(rows).collect()}
+    assert found == {(1, 2018, 2020, 50.0), (1, 2020, None, 51.0), (2, 2018, None, 61.0), (3, 2018, 2019, 70.0)}
