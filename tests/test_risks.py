@@ -124,3 +124,13 @@ def test_nearest_rows_in_small_cells(spark, monkeypatch, rows, k):
         found[r["query_id"]].append((r["row_id"], round(r["distance"], 9)))
         assert r["label"] == r["row_id"] % 5
     assert found == {i: by_distance(points, np.arange(rows), p, k) for i, p in enumerate(asked)}
+
+
+def test_categories_get_cells_of_their_own():
+    """Then the rows of one category are not in reach of the queries of another."""
+    pick = np.random.default_rng(2)
+    kind = pick.integers(0, 3, 6000)
+    points = np.column_stack((np.eye(3)[kind], pick.normal(size=(6000, 4))))
+    cell = neighbours.cell_of(neighbours.divide(points, 500), points)
+    assert len(set(cell)) >= 12
+    assert all(len(set(kind[cell == c])) == 1 for c in set(cell))
