@@ -36,6 +36,8 @@ QUANTILES, STEP_SAMPLE = 1000, 200_000
 TASK_ROWS, STEP_ROWS = 4_000_000, 1 << 16
 #: Nodes whose counts are added up together.
 PIECE = 1024
+#: Drawn rows a node, on average, from which each node is counted on its own.
+NODE_ROWS = 400
 #: How often a tree draws a row, for 65,536 equally likely numbers: Poisson with mean 1.
 DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(i) for i in range(9)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
 SUBSETS = {"all": lambda n: n, "sqrt": lambda n: math.ceil(n**0.5), "log2": lambda n: max(1, math.ceil(math.log2(n))), "onethird": lambda n: math.ceil(n / 3)}
@@ -114,6 +116,28 @@ def best_splits(counts: np.ndarray, tried: np.ndarray, steps: np.ndarray, classe
     return best
 
 
+def count_classes(found: np.ndarray, bins: np.ndarray, label: np.ndarray, classes: int, steps: np.ndarray,
+                  drawn: np.ndarray, times: np.ndarray, rows: np.ndarray, start: np.ndarray, features: np.ndarray) -> None:
+    """Add up, in ``found``, the classes by step of the features that each node tries.
+
+    ``drawn`` lists the rows of the first node, then those of the next; ``rows`` says how many each has.
+    """
+    ends = np.cumsum(rows)
+    if ends[-1] >= NODE_ROWS * len(rows):
+        for begin, end, first, tried in zip((ends - rows).tolist(), ends.tolist(), start.tolist(), features.tolist()):
+            own, weight = drawn[begin:end], times[begin:end]
+            kind = label.take(own)
+            for at, feature in zip(first, tried):
+                size = steps[feature] * classes
+                found[at:at + size] = np.bincount(bins[feature].take(own) * np.int64(classes) + kind, weight, size)
+        return
+    own, weight, flat = drawn[:ends[-1]], times[:ends[-1]], bins.ravel()
+    kind = label.take(own)
+    for at, feature in zip(start.T, features.T):
+        cell = np.repeat(at, rows) + flat.take(np.repeat(feature * bins.shape[1], rows) + own) * np.int64(classes) + kind
+        found += np.bincount(cell, weight, len(found))
+
+
 def binned(features: pa.Array, ends: list[np.ndarray]) -> np.ndarray:
     """The step of every row (column) in each feature (row)."""
     values = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(ends))
@@ -167,25 +191,26 @@ def grow(rows: DataFrame, trees: int, depth: int, seed: int, subset: str) -> tup
                 return
             draw, bins, label = map(np.concatenate, zip(*held))
             del held
-            parts = [(draw[i:i + STEP_ROWS], np.ascontiguousarray(bins[i:i + STEP_ROWS].T), label[i:i + STEP_ROWS]) for i in range(0, len(draw), STEP_ROWS)]
-            del draw, bins, label
+            bins = np.ascontiguousarray(bins.T)
             for number, (tree, nodes) in enumerate(zip(*shared.value)):
                 if not len(nodes):
                     continue
                 features = tried(number, level, len(nodes))
                 start, size = cells(features, steps, classes)
-                by_try = [(np.ascontiguousarray(a), np.ascontiguousarray(b)) for a, b in zip(start.T, features.T)]
-                slot, found = np.full(len(tree.child), -1), np.zeros(size)
+                slot, found = np.full(len(tree.child), len(nodes)), np.zeros(size)
                 slot[nodes] = np.arange(len(nodes))
-                for draw, bins, label in parts:
-                    times = DRAWS.take((draw * draw_by[number] >> np.uint64(48)).astype(np.int64))
-                    drawn = np.flatnonzero(times)
-                    at = slot.take(tree.reached(bins, drawn, level))
-                    if at.min(initial=0) < 0:
-                        drawn, at = drawn[at >= 0], at[at >= 0]
-                    flat, kind = bins.ravel(), label.take(drawn)
-                    cell = [begin.take(at) + flat.take(feature.take(at) * len(label) + drawn) * np.int64(classes) + kind for begin, feature in by_try]
-                    found += np.bincount(np.concatenate(cell), np.tile(times.take(drawn), most), size)
+                slot = slot.astype(np.min_scalar_type(len(nodes)))
+                drawn, times, at = [], [], []
+                for i in range(0, len(draw), STEP_ROWS):
+                    some = DRAWS.take((draw[i:i + STEP_ROWS] * draw_by[number] >> np.uint64(48)).astype(np.int64))
+                    drawn.append(i + np.flatnonzero(some))
+                    times.append(some.take(drawn[-1] - i))
+                    at.append(slot.take(tree.reached(bins, drawn[-1], level)))
+                drawn, times, at = map(np.concatenate, (drawn, times, at))
+                # Rows by node, those of closed nodes last.
+                order = at.argsort(kind="stable")
+                drawn, times, rows = drawn.take(order), times.take(order), np.bincount(at, minlength=len(nodes))[:len(nodes)]
+                count_classes(found, bins, label, classes, steps, drawn, times, rows, start, features)
                 cuts = [*start[::PIECE, 0], size]
                 for piece, (begin, end) in enumerate(zip(cuts, cuts[1:])):
                     filled = np.flatnonzero(found[begin:end])

@@ -47,3 +47,19 @@ def test_saved_forest_scores_alike(rows, scratch):
     assert (found["label"] == found["prediction"]).mean() > 0.9
     assert found.equals(again) and all(p.toArray().sum() == pytest.approx(1) for p in found["probability"])
     assert model.featureImportances.toArray().argmax() == 0 and model.featureImportances[3] == 0
+
+
+@pytest.mark.parametrize("node_rows", [0, 10**9])
+def test_classes_are_counted_for_large_and_small_nodes(monkeypatch, node_rows):
+    monkeypatch.setattr(forest, "NODE_ROWS", node_rows)
+    pick, steps, classes = np.random.default_rng(8), np.array([32, 3, 1]), 3
+    bins, label = np.stack([pick.integers(0, n, 500) for n in steps]).astype(np.uint8), pick.integers(0, classes, 500).astype(np.uint8)
+    drawn, rows, features = pick.permutation(500)[:400], np.array([250, 0, 100]), np.array([[0, 1], [2, 0], [1, 2]])
+    times, (start, size) = pick.integers(1, 4, 400).astype(float), forest.cells(features, steps, classes)
+    found, right = np.zeros(size), np.zeros(size)
+    forest.count_classes(found, bins, label, classes, steps, drawn, times, rows, start, features)
+    # The last 50 rows belong to no open node.
+    for row, weight, node in zip(drawn, times, np.repeat(np.arange(3), rows)):
+        for at, feature in zip(start[node], features[node]):
+            right[at + bins[feature, row] * classes + label[row]] += weight
+    assert found.tolist() == right.tolist()
