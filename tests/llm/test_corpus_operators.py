@@ -84,6 +84,24 @@ def test_class_chances_sum_to_one():
     assert language_model.class_chances(weights, active).sum(axis=1) == pytest.approx(1)
 
 
+def test_word_chances_sum_to_one_within_a_class():
+    rng = np.random.default_rng(2)
+    trees = language_model.word_trees(rng.integers(1, 100, (language_model.CLASSES, 256)).astype(float))
+    weights = rng.normal(size=1 << language_model.NODE_BITS)
+    context = np.repeat(rng.integers(0, 2**63, (language_model.FEATURES, 1)).astype(np.uint64), 256, axis=1)
+    chances = language_model.word_chances(weights, trees, context, np.full(256, 5), np.arange(256))
+    assert (10**chances).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    """Both last words end alike and are equally frequent, so only the word before says which is likelier."""
+    texts = ["red ring", "blue king"] * 100 + ["red king", "blue ring"]
+    kinds = language_model.tokens(pa.array(["ring king"])).kind
+    assert kinds[0] == kinds[1]
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(frame(spark, texts), quote_threads.F.col("doc_id") < 200).collect()}
+    assert found[0] > found[200] + 0.1 and found[1] > found[201] + 0.1
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(3, 300)
     edited = base.replace(base.split()[100], "changed", 1)
